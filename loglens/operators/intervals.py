@@ -96,8 +96,9 @@ def fold_intervals(
         )
 
     first = F.element_at("_secs", 1)
-    interval_type = "struct<start_sec:int,interval_start:timestamp_ntz{}>".format(
-        "".join(f",{m}:bigint" for m in measures)
+    ts_type = seconds.schema["first_ts"].dataType.simpleString()
+    interval_type = "struct<start_sec:int,interval_start:{}{}>".format(
+        ts_type, "".join(f",{m}:bigint" for m in measures)
     )
     init = F.struct(
         F.array().cast(f"array<{interval_type}>").alias("done"),

@@ -1,4 +1,4 @@
-"""Global row numbering without a single-partition window."""
+"""Row numbering without a single-partition window."""
 
 from __future__ import annotations
 
@@ -12,24 +12,34 @@ from loglens.session import cut_lineage
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Adds ``name`` = 1, 2, 3, ... following ``order`` (which must be a total order).
-
-    A range-partitioned sort spreads the rows over many tasks; each row's
-    position is its index inside its sorted partition plus the row count of
-    all earlier partitions. The sorted rows are checkpointed to the shared
-    checkpoint folder first, so both passes see exactly the same partitions.
-    The offsets table has one row per partition, so broadcasting it is safe.
+def number_rows(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    name: str = "rank",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Adds ``name`` = 1, 2, 3, ... following ``order`` within each ``by`` group.
+
+    ``order`` must be a total order. A range-partitioned sort on
+    ``(*by, *order)`` spreads rows (and a hot group) over many tasks; a row's
+    number is its index inside its sorted partition, minus the index of its
+    group's first row there, plus the group's rows in earlier partitions.
+    The sorted rows are checkpointed to the shared checkpoint folder first, so
+    both passes see exactly the same partitions. The offsets table has one
+    row per (partition, group start), so broadcasting it is safe when groups
+    are few per partition; otherwise the planner picks a shuffle join.
     """
-    sorted_rows = cut_lineage(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
-    part = F.shiftright(F.col("_mid"), _ROW_BITS)
-    index = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+    by = list(by)
+    ordered = df.orderBy(*by, *order)
+    rows = cut_lineage(ordered.withColumn("_mid", F.monotonically_increasing_id()))
+    rows = rows.withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS)).withColumn(
+        "_index", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    )
+    per_part = rows.groupBy("_part", *by).agg(F.min("_index").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "_part", *by, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    numbered = sorted_rows.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, (F.col("_offset") + index + F.lit(1)).cast("long")).drop("_mid", "_part", "_offset")
+    numbered = rows.join(offsets, ["_part", *by])
+    position = F.col("_offset") + F.col("_index") - F.col("_first") + F.lit(1)
+    return numbered.withColumn(name, position.cast("long")).drop("_mid", "_part", "_index", "_first", "_offset")

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from loglens.operators.parse import VALID_LINE_PATTERN
 
+__all__ = ["VALID_LINE_PATTERN", "DESIGNATED"]
+
 DESIGNATED = "([a-c][e-g][0-3]|[A-Z][5-9][f-w]){5,15}"
 
 _FILE_LINES = r"""
