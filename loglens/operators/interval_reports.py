@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loglens.functions.clock import interval_label as label_expr
 from loglens.functions.clock import epoch_micros, seconds_of_day
 from loglens.functions.lines import has_tag
-from loglens.operators.intervals import anchored_intervals, counts_by_interval, fold_intervals, interval_seconds, per_second
+from loglens.operators.intervals import anchored_intervals, assign_intervals, counts_by_interval, fold_intervals, per_second
 from loglens.operators.logs import parsed_lines
 from loglens.operators.ranking import number_rows
 from loglens.sources.delivered import LINE_KEY
@@ -62,12 +62,11 @@ def anchored_level_distribution(lines: DataFrame, minutes: int = 3) -> DataFrame
     """
     rows = parsed_lines(lines, ["log_date", "ts", "level"])
     intervals = fold_intervals(per_second(rows, ["log_date"]), ["log_date"], minutes)
-    cover = interval_seconds(intervals, ["log_date"], minutes)
     per_level = rows.groupBy("log_date", seconds_of_day("ts").alias("sec"), "level").agg(
         F.count(F.lit(1)).alias("n")
     )
     return (
-        per_level.join(cover, ["log_date", "sec"])
+        assign_intervals(per_level, intervals, ["log_date"], minutes)
         .groupBy("interval_start", "level")
         .agg(F.sum("n").cast("long").alias("n_messages"))
     )

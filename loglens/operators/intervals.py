@@ -17,9 +17,11 @@ rule. The plan here keeps every step bounded:
 2. Per sequence, fold the sorted seconds with ``aggregate``: open a new
    interval when a second passes the current anchor plus the width, else add
    the second's measures to the open interval.
-3. For per-line output, explode each interval into the (at most
-   ``60 * minutes + 1``) seconds it can cover and equi-join lines on
-   (sequence, second). Consecutive intervals never share a second.
+3. For per-line output, join lines to intervals on (sequence, bucket),
+   where a bucket is ``60 * minutes + 1`` seconds wide. Anchors are more
+   than the width apart, so a bucket holds at most one anchor and a line's
+   anchor sits in its own bucket or the one before: each interval is listed
+   under those two buckets, and a range test picks the one covering the line.
 """
 
 from __future__ import annotations
@@ -120,14 +122,27 @@ def fold_intervals(
     return collected.select(*keys, F.inline(folded))
 
 
-def interval_seconds(intervals: DataFrame, keys: Sequence[str], minutes: int = 3) -> DataFrame:
-    """Every second an interval may cover: ``*keys, sec, interval_start``."""
-    width = _width(minutes)
+def interval_buckets(intervals: DataFrame, keys: Sequence[str], minutes: int = 3) -> DataFrame:
+    """Each interval under the two buckets its seconds can fall in: ``*keys, _bucket, start_sec, interval_start``."""
+    span = _width(minutes) + 1
+    own = F.floor(F.col("start_sec") / F.lit(span)).cast("long")
     return intervals.select(
-        *keys,
-        F.explode(F.sequence(F.col("start_sec"), F.col("start_sec") + F.lit(width))).alias("sec"),
-        "interval_start",
+        *keys, F.explode(F.array(own, own + 1)).alias("_bucket"), "start_sec", "interval_start"
+    )
+
+
+def assign_intervals(rows: DataFrame, intervals: DataFrame, keys: Sequence[str], minutes: int = 3, sec_col: str = "sec") -> DataFrame:
+    """Adds ``interval_start`` to rows carrying ``keys`` and a second of day ``sec_col``."""
+    width = _width(minutes)
+    # A non-null key needs no inferred null filter, which would copy the whole
+    # time expression into the scan's predicate.
+    bucket = F.coalesce(F.floor(F.col(sec_col) / F.lit(width + 1)).cast("long"), F.lit(-1).cast("long"))
+    staged = rows.withColumn("_bucket", bucket)
+    cover = interval_buckets(intervals, keys, minutes).withColumnRenamed("interval_start", "_start_ts")
+    joined = staged.join(cover, on=[*keys, "_bucket"], how="inner").where(
+        (F.col("start_sec") <= F.col(sec_col)) & (F.col(sec_col) <= F.col("start_sec") + F.lit(width))
     )
+    return joined.withColumnRenamed("_start_ts", "interval_start").drop("_bucket", "start_sec")
 
 
 def anchored_intervals(
@@ -142,9 +157,8 @@ def anchored_intervals(
     sequence and must include its day.
     """
     intervals = fold_intervals(per_second(events, keys, ts_col=ts_col), keys, minutes)
-    cover = interval_seconds(intervals, keys, minutes)
-    staged = events.withColumn("sec", seconds_of_day(ts_col))
-    return staged.join(cover, on=[*keys, "sec"], how="inner").drop("sec")
+    staged = events.withColumn("_sec", F.coalesce(seconds_of_day(ts_col), F.lit(-1)))
+    return assign_intervals(staged, intervals, keys, minutes, sec_col="_sec").drop("_sec")
 
 
 def counts_by_interval(

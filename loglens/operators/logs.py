@@ -52,9 +52,11 @@ def parsed_lines(
     valid_only: bool = True,
 ) -> DataFrame:
     """Distinct file lines with the requested parsed columns (valid lines only by default)."""
-    parsed = parse_logs(lines)
     if valid_only:
-        parsed = parsed.where(F.col("is_valid"))
+        # Validity is tested once; fields are then parsed without re-testing it.
+        parsed = parse_logs(lines.where(line_is_valid("line")), assume_valid=True)
+    else:
+        parsed = parse_logs(lines)
     extra = [c for c in columns if not (isinstance(c, str) and c in LINE_KEY)]
     return distinct_file_lines(parsed.select(*LINE_KEY, *extra))
 
@@ -306,7 +308,7 @@ def invalid_line_summary(lines: DataFrame) -> DataFrame:
 
 def late_arrivals(lines: DataFrame, limit_ms: int = 3_600_000) -> DataFrame:
     """Valid lines whose first copy arrived more than ``limit_ms`` after their time."""
-    parsed = parse_logs(lines).where(F.col("is_valid"))
+    parsed = parse_logs(lines.where(line_is_valid("line")), assume_valid=True)
     first = parsed.groupBy(*LINE_KEY, "ts").agg(F.min("ingested_at").alias("first_ingested_at"))
     return (
         first.withColumn("delay_ms", millis_between("first_ingested_at", "ts"))

@@ -46,27 +46,37 @@ def line_matches_layout(line: str | Column = "line") -> Column:
     return line.rlike(LINE_PATTERN)
 
 
-def parse_logs(df: DataFrame, line_col: str = "line", date_col: str = "log_date") -> DataFrame:
+def parse_logs(
+    df: DataFrame, line_col: str = "line", date_col: str = "log_date", assume_valid: bool = False
+) -> DataFrame:
     """Adds ``is_valid, ts, thread, level, logger, message`` parsed from ``line``.
 
     ``ts`` is the line's date plus its clock time. Invalid lines get nulls.
     Nothing is trimmed or case-changed: ``Warn`` is invalid, ``TRACE`` valid.
     The logger is null in the short layout; a line ending at ``-`` has an
     empty message.
+
+    With ``assume_valid=True`` the caller has already kept only valid lines
+    (see :func:`line_is_valid`): the fields are then computed without the
+    validity guard, so the regex is not re-evaluated wherever the optimizer
+    inlines ``ts`` (time arithmetic, pushed-down null checks).
     """
     line = F.col(line_col)
     h, m, s, ms = _clock_parts(line)
-    valid = F.col("is_valid")
+
+    def guarded(c: Column) -> Column:
+        return c if assume_valid else F.when(F.col("is_valid"), c)
 
     def group(i: int) -> Column:
-        return F.when(valid, F.regexp_extract(line, VALID_LINE_PATTERN, i))
+        return guarded(F.regexp_extract(line, VALID_LINE_PATTERN, i))
 
     millis_of_day = ((h * 3600 + m * 60 + s) * 1000 + ms).cast("long")
     ts = F.timestamp_add("MILLISECOND", millis_of_day, F.col(date_col).cast("timestamp_ntz"))
     logger = group(4)
+    valid = F.lit(True) if assume_valid else line_is_valid(line)
     return (
-        df.withColumn("is_valid", line_is_valid(line))
-        .withColumn("ts", F.when(valid, ts))
+        df.withColumn("is_valid", valid)
+        .withColumn("ts", guarded(ts))
         .withColumn("thread", group(2))
         .withColumn("level", group(3))
         .withColumn("logger", F.when(logger != "", logger))

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.functions.clock import clock_window_start, epoch_micros, seconds_of_day
 from loglens.functions.lines import has_tag, tag_level
 from loglens.operators.intervals import fold_intervals
-from loglens.operators.parse import parse_logs
+from loglens.operators.parse import line_is_valid, parse_logs
 from loglens.plans.incremental import merge_parsed_lines
 from loglens.sources import versions
 from loglens.sources.delivered import LINE_KEY, with_line_fields
@@ -94,7 +94,7 @@ DISTRIBUTION_SCHEMA = T.StructType(
 
 
 def _valid(lines: DataFrame) -> DataFrame:
-    return parse_logs(with_line_fields(lines)).where(F.col("is_valid"))
+    return parse_logs(with_line_fields(lines).where(line_is_valid("line")), assume_valid=True)
 
 
 def level_distribution_stream(lines: DataFrame, root: str, checkpoint: str, minutes: int = 3, once: bool = True) -> StreamingQuery:
@@ -216,7 +216,7 @@ def merge_error_intervals(batch: DataFrame, root: str, minutes: int = 3) -> str
     result. A late line may so open, move or merge intervals.
     """
     spark = batch.sparkSession
-    rows = parse_logs(with_line_fields(batch)).where(F.col("is_valid"))
+    rows = parse_logs(with_line_fields(batch).where(line_is_valid("line")), assume_valid=True)
     rows = rows.select(*LINE_KEY, "log_date", "host", "ts", has_tag("line", "ERROR").alias("_err")).distinct()
     seen = versions.read_part(spark, root, "seen", _SEEN_SCHEMA)
     fresh = rows.join(seen, [*LINE_KEY, "log_date"], "left_anti").persist()
