@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from loglens.session import exists, touch
 
 MARKER = "_COMMITTED"
+# A committed version that also carries this marker holds the whole table;
+# readers start from the latest such version and skip everything older.
+BASE_MARKER = "_BASE"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -63,6 +66,9 @@ def read_part(spark: SparkSession, root: str, part: str, schema: StructType, lat
     Returns an empty frame of ``schema`` before the first commit.
     """
     versions = committed(spark, root)
+    bases = [i for i, v in enumerate(versions) if exists(spark, f"{v}/{BASE_MARKER}")]
+    if bases:
+        versions = versions[bases[-1]:]
     if latest_only:
         versions = versions[-1:]
     paths = [f"{v}/{part}" for v in versions if exists(spark, f"{v}/{part}")]
@@ -77,3 +83,23 @@ def _read(spark: SparkSession, paths: list[str], schema: StructType) -> DataFram
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def compact(spark: SparkSession, root: str, parts: dict[str, tuple[StructType, list[str]]]) -> str:
+    """Rewrites every committed version into one base version.
+
+    ``parts`` maps a part name to its schema and partition columns. Reads of
+    the new version give the same rows as before (``latest_only`` parts keep
+    only their latest snapshot), but from one folder per part instead of one
+    per batch, so long-running tables do not grow their read plans.
+    """
+    version = new_version(spark, root)
+    for part, (schema, partition_by) in parts.items():
+        rows = read_part(spark, root, part, schema)
+        writer = rows.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{version}/{part}")
+    touch(spark, f"{version}/{BASE_MARKER}")
+    commit(spark, version)
+    return version

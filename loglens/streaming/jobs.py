@@ -218,7 +218,9 @@ def merge_error_intervals(batch: DataFrame, root: str, minutes: int = 3) -> str
     spark = batch.sparkSession
     rows = parse_logs(with_line_fields(batch).where(line_is_valid("line")), assume_valid=True)
     rows = rows.select(*LINE_KEY, "log_date", "host", "ts", has_tag("line", "ERROR").alias("_err")).distinct()
-    seen = versions.read_part(spark, root, "seen", _SEEN_SCHEMA)
+    rows = rows.persist()
+    days = [r[0] for r in rows.select("log_date").distinct().collect()]
+    seen = versions.read_part(spark, root, "seen", _SEEN_SCHEMA).where(F.col("log_date").isin(days))
     fresh = rows.join(seen, [*LINE_KEY, "log_date"], "left_anti").persist()
     try:
         if fresh.isEmpty():
@@ -227,7 +229,8 @@ def merge_error_intervals(batch: DataFrame, root: str, minutes: int = 3) -> str
             F.min("ts").alias("first_ts"), F.count_if("_err").cast("long").alias("n_errors")
         )
         touched = delta.select("host", "log_date").distinct()
-        stored = versions.read_part(spark, root, "seconds", SECONDS_SCHEMA).unionByName(delta.select(*[f.name for f in SECONDS_SCHEMA.fields]))
+        stored = versions.read_part(spark, root, "seconds", SECONDS_SCHEMA).where(F.col("log_date").isin(days))
+        stored = stored.unionByName(delta.select(*[f.name for f in SECONDS_SCHEMA.fields]))
         seconds = (
             stored.join(touched, ["host", "log_date"], "left_semi")
             .groupBy("host", "log_date", "sec")
@@ -248,6 +251,7 @@ def merge_error_intervals(batch: DataFrame, root: str, minutes: int = 3) -> str
         return version
     finally:
         fresh.unpersist()
+        rows.unpersist()
 
 
 def error_intervals_stream(lines: DataFrame, root: str, checkpoint: str, minutes: int = 3, once: bool = True) -> StreamingQuery:

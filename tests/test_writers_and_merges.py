@@ -106,3 +106,16 @@ def test_uncommitted_version_is_invisible(spark, delivered):
     os.makedirs(os.path.join(root, "v=000002", "logs"))
     assert len(versions.committed(spark, root)) == 1
     assert incremental.read_log_table(spark, root).count() == 4
+
+
+def test_compaction_keeps_rows(spark, delivered):
+    from loglens.sources import versions
+
+    root = _out() + "/table"
+    incremental.backfill_by_day(delivered, root, incremental.merge_parsed_lines)
+    before = sorted(tuple(r) for r in incremental.read_log_table(spark, root).collect())
+    schema = incremental.LOG_TABLE_SCHEMA
+    versions.compact(spark, root, {"logs": (schema, ["log_date"]), "quarantine": (schema, ["log_date"])})
+    assert sorted(tuple(r) for r in incremental.read_log_table(spark, root).collect()) == before
+    day2 = delivered.where(F.to_date("ingested_at") == F.lit(dt.date(2024, 3, 2)))
+    assert incremental.merge_parsed_lines(day2, root) is None
