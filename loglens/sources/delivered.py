@@ -13,7 +13,6 @@ only those narrow columns and the map side drops copies early.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
