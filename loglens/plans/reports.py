@@ -141,6 +141,7 @@ def run_reports(lines: DataFrame, out_dir: str, names: Sequence[str] | None = No
         raise ValueError(f"unknown report names: {unknown}; expected some of {list(REPORT_NAMES)}")
     spark = lines.sparkSession
     outcome: dict[str, str | Exception] = {}
+    sums = None
     for name in names:
         target = f"{out_dir.rstrip('/')}/{name}"
         if exists(spark, target):
@@ -149,7 +150,9 @@ def run_reports(lines: DataFrame, out_dir: str, names: Sequence[str] | None = No
         if name == "TypeCount":
             write_report(type_count(lines), out_dir, name, num_files)
         elif name in ("CharCount", "TypeDistribution"):
-            write_report(char_count(lines), out_dir, name, num_files)
+            # Both reports hold the same rows: compute them once.
+            sums = sums if sums is not None else cut_lineage(char_count(lines))
+            write_report(sums, out_dir, name, num_files)
         else:
             write_report(error_intervals_per_file(lines), out_dir, name, num_files, key="interval_label", values=["n_errors"])
         outcome[name] = target

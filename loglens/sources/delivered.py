@@ -80,12 +80,12 @@ def first_arrivals(delivered: DataFrame) -> DataFrame:
 def redelivery_summary(delivered: DataFrame) -> DataFrame:
     """Per host: delivered rows, file lines, re-delivered lines and exact copies.
 
-    Rows are clustered once by file line; the per-`line_id` count (exact
-    copies) and the per-file-line count (distinct ids) then reuse that
-    clustering, and only the small per-file-line rows are shuffled by host.
+    Copies of one ``line_id`` collapse in a map-side partial aggregation
+    first, so even a line delivered millions of times moves as a handful of
+    partial rows; the per-file-line and per-host roll-ups then work on
+    already small tables.
     """
-    clustered = delivered.select("host", "source_file", "line_no", "line_id").repartition(*LINE_KEY)
-    per_id = clustered.groupBy("host", "source_file", "line_no", "line_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_id = delivered.groupBy("host", "source_file", "line_no", "line_id").agg(F.count(F.lit(1)).alias("rows"))
     per_line = per_id.groupBy("host", "source_file", "line_no").agg(
         F.sum("rows").alias("rows"),
         F.count(F.lit(1)).alias("ids"),
