@@ -380,3 +380,24 @@ errs AS (
   SELECT *, row_number() OVER (PARTITION BY host ORDER BY n_errors DESC, interval_start) AS r FROM errs)
 WHERE r <= 3""",
 )
+
+# Instance positions: the k-th instance is the first occurrence of its text
+# after the end of the (k-1)-th.
+PATTERN_MATCH_INSTANCES_SQL = _with(
+    _LOGS
+    + f""",
+found AS (
+    SELECT source_file, line_no, message, regexp_extract_all(message, '{DESIGNATED}') AS arr FROM valid_logs
+),
+walk AS (
+    SELECT source_file, line_no, message, arr, 1 AS k, CAST(instr(message, arr[1]) AS BIGINT) AS start
+    FROM found WHERE len(arr) > 0
+    UNION ALL
+    SELECT source_file, line_no, message, arr, k + 1,
+           start + length(arr[k]) - 1 + instr(substr(message, start + length(arr[k])), arr[k + 1])
+    FROM walk WHERE k < len(arr)
+)""",
+    """SELECT source_file, line_no, CAST(k AS INTEGER) AS match_index, CAST(start AS INTEGER) AS match_start,
+       arr[k] AS instance, CAST(length(arr[k]) AS INTEGER) AS match_chars
+FROM walk""",
+)
