@@ -90,18 +90,27 @@ def read_report(spark: SparkSession, path: str, value_names: Sequence[str] = ("v
     return spark.read.text(path).select(*cols)
 
 
-def write_daily_logs(lines: DataFrame, out_dir: str, order: Sequence[str] = ("ts", "event_id")) -> str:
-    """Writes lines as a text archive: ``out_dir/log_date=yyyy-MM-dd/`` with one file per day.
+def write_daily_logs(
+    lines: DataFrame, out_dir: str, order: Sequence[str] = ("ts", "event_id"), files_per_day: int = 1
+) -> str:
+    """Writes lines as a text archive: ``out_dir/log_date=yyyy-MM-dd/``, in ``order`` within a day.
 
-    Each day is routed whole to one task (range partitioning on the date) so
-    it becomes a single file, written in ``order``. Fails if ``out_dir`` exists.
+    With ``files_per_day=1`` each day is routed whole to one task (range
+    partitioning on the date) and becomes a single file. A larger value
+    range-partitions on (date, order) instead, so a large day is written by
+    several tasks as several files whose name order is time order. Fails if
+    ``out_dir`` exists.
     """
     spark = lines.sparkSession
     _check_absent(spark, out_dir)
     staged = lines.select("log_date", *order, "value")
+    if files_per_day <= 1:
+        spread = staged.repartitionByRange("log_date")
+    else:
+        days = staged.select("log_date").distinct().count()
+        spread = staged.repartitionByRange(max(1, days * files_per_day), "log_date", *order)
     (
-        staged.repartitionByRange("log_date")
-        .sortWithinPartitions("log_date", *order)
+        spread.sortWithinPartitions("log_date", *order)
         .select("log_date", "value")
         .write.mode("errorifexists")
         .partitionBy("log_date")

@@ -119,3 +119,21 @@ def test_compaction_keeps_rows(spark, delivered):
     assert sorted(tuple(r) for r in incremental.read_log_table(spark, root).collect()) == before
     day2 = delivered.where(F.to_date("ingested_at") == F.lit(dt.date(2024, 3, 2)))
     assert incremental.merge_parsed_lines(day2, root) is None
+
+
+def test_daily_archive_order(spark):
+    rows = [(i, dt.date(2024, 3, 1 + i % 2), T0 + dt.timedelta(days=i % 2, seconds=(7919 * i) % 5000), f"line {i}") for i in range(400)]
+    df = spark.createDataFrame(rows, "event_id long, log_date date, ts timestamp_ntz, value string").repartition(7)
+    for per_day in (1, 3):
+        out = _out() + "/archive"
+        text.write_daily_logs(df, out, files_per_day=per_day)
+        for day in ("2024-03-01", "2024-03-02"):
+            folder = os.path.join(out, f"log_date={day}")
+            files = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+            if per_day == 1:
+                assert len(files) == 1
+            got = [l for f in files for l in open(os.path.join(folder, f)).read().splitlines()]
+            want = [r[3] for r in sorted((r for r in rows if str(r[1]) == day), key=lambda r: (r[2], r[0]))]
+            assert got == want
+        with pytest.raises(Exception):
+            text.write_daily_logs(df, out)
