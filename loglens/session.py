@@ -10,12 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "loglens", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "loglens",
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    rocksdb_state: bool = False,
+) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     Adaptive execution coalesces small shuffles and splits skewed join
     partitions at run time; event times are zone-free (``timestamp_ntz``) so
-    the session zone only matters for display.
+    the session zone only matters for display. ``rocksdb_state`` keeps
+    streaming state (such as the keys of every file line seen) in RocksDB
+    on local disk with checkpointed changes, instead of executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +34,11 @@ def build_session(app_name: str = "loglens", master: str | None = None, shuffle_
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
+    if rocksdb_state:
+        builder = builder.config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -10,7 +10,8 @@ nothing and the result is exactly-once in effect.
 
 Counting each file line once however late its copies come needs the keys
 seen so far: the built-in ``dropDuplicates`` keeps them in the state store
-(use the RocksDB state store provider for large key sets).
+(``loglens.session.build_session(rocksdb_state=True)`` keeps large key sets
+in RocksDB rather than in executor memory).
 """
 
 from __future__ import annotations
