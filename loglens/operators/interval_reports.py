@@ -113,3 +113,27 @@ def top_error_intervals_per_host(errors: DataFrame, k: int = 3) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("host", "rank", "interval_start", "n_errors")
     )
+
+
+def error_burst_spans(lines: DataFrame, threshold: int = 5, minutes: int = 3, tag: str = "ERROR") -> DataFrame:
+    """Per host and day, maximal runs of consecutive anchored intervals with at least ``threshold`` errors.
+
+    Columns: ``host, log_date, span_start, last_interval_start, n_intervals, n_errors``.
+    Every interval of a (host, day) sequence takes part, also those without
+    errors, so a quiet interval ends a run. The windows run over the
+    per-interval table (a few hundred rows per host and day), not lines.
+    """
+    keys = ["log_date", "host"]
+    rows = parsed_lines(lines, [*keys, "ts", has_tag("line", tag).alias("_hit")])
+    intervals = counts_by_interval(rows, keys, {"n_errors": F.col("_hit")}, minutes)
+    order = Window.partitionBy(*keys).orderBy("interval_start")
+    hot = F.col("n_errors") >= threshold
+    marked = intervals.withColumn("_pos", F.row_number().over(order)).withColumn("_hot", hot)
+    hot_order = Window.partitionBy(*keys, "_hot").orderBy("interval_start")
+    runs = marked.where("_hot").withColumn("_run", F.col("_pos") - F.row_number().over(hot_order))
+    return runs.groupBy("host", "log_date", "_run").agg(
+        F.min("interval_start").alias("span_start"),
+        F.max("interval_start").alias("last_interval_start"),
+        F.count(F.lit(1)).alias("n_intervals"),
+        F.sum("n_errors").cast("long").alias("n_errors"),
+    ).drop("_run")

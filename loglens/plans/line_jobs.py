@@ -204,3 +204,8 @@ def top_error_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_error_intervals_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     errs = interval_reports.errors_by_interval(_lines(spark, tables_dir), by=["host"])
     return interval_reports.top_error_intervals_per_host(errs, k=3)
+
+
+def error_burst_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive anchored intervals with at least five ERROR lines, per host and day."""
+    return interval_reports.error_burst_spans(_lines(spark, tables_dir), threshold=5)

@@ -401,3 +401,23 @@ walk AS (
        arr[k] AS instance, CAST(length(arr[k]) AS INTEGER) AS match_chars
 FROM walk""",
 )
+
+ERROR_BURST_SPANS_SQL = _with(
+    _HOST_DAY_ANCHORS
+    + """,
+ivals AS (
+    SELECT a.host, a.log_date, min(x.first_ts) AS interval_start, sum(x.e) AS n_errors
+    FROM secs x ASOF JOIN anchors a ON x.host = a.host AND x.log_date = a.log_date AND x.s >= a.s
+    GROUP BY a.host, a.log_date, a.s
+),
+marked AS (
+    SELECT *, row_number() OVER (PARTITION BY host, log_date ORDER BY interval_start) AS pos FROM ivals
+),
+runs AS (
+    SELECT *, pos - row_number() OVER (PARTITION BY host, log_date ORDER BY interval_start) AS run
+    FROM marked WHERE n_errors >= 5
+)""",
+    """SELECT host, log_date, min(interval_start) AS span_start, max(interval_start) AS last_interval_start,
+       count(*) AS n_intervals, CAST(sum(n_errors) AS BIGINT) AS n_errors
+FROM runs GROUP BY host, log_date, run""",
+)
