@@ -4,8 +4,8 @@ A document is its set of two-word shingles. Documents with equal sets form a cla
 under each coordinate of their signature together with its value; two similar classes collide in many
 coordinates. With coordinates ordered from rare to frequent values, a pair with enough collisions meets
 already in a short prefix of both, so only prefixes are joined, and frequent values are mostly skipped.
-Candidates are confirmed on full sets. To stay linear in groups of many near copies, each posting list
-is first linked to one of its members; only pairs that this leaves apart are compared afterwards.
+Candidates are confirmed on full sets. To stay linear in groups of many near copies, long posting lists
+are first linked to two of their members; only pairs that this leaves apart are compared afterwards.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from loglens.llm.words import Run, mix, shingles, word_runs
 COORDINATES = 32
 #: Collisions that a pair must have; pairs at a similarity of 0.8 have fewer with a chance of 1 in 800,000.
 COLLISIONS = 14
+#: Members of a posting list beyond which not all of its pairs are compared.
+CROWD = 64
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
 
@@ -43,7 +45,7 @@ def _shingle_sets(run: Run, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, `print` of the whole set (null if empty), signature of 32-bit values."""
+    """Per document: doc_id, n_shingles, `print` of the whole set (null if empty), signature of 32-bit values, and a byte of each."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,16 +54,17 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 starts = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])) if len(doc) else np.zeros(0, np.int64)
                 owners, counts = doc[starts], np.bincount(doc, minlength=run.n_docs)
                 prints: list[bytes | None] = [None] * run.n_docs
+                sketches: list[bytes | None] = [None] * run.n_docs
                 minima: list[np.ndarray | None] = [None] * run.n_docs
                 if len(starts):
                     sums = np.stack([np.add.reduceat(mix(found + seed), starts) for seed in _SEEDS[:2]], 1)
                     least = np.stack([np.minimum.reduceat((found ^ seed) * _SEEDS[0] >> np.uint64(32), starts) for seed in _SEEDS], 1).astype(np.int64)
                     for k, owner in enumerate(owners.tolist()):
-                        prints[owner], minima[owner] = sums[k].tobytes(), least[k]
+                        prints[owner], minima[owner], sketches[owner] = sums[k].tobytes(), least[k], least[k].astype(np.uint8).tobytes()
                 ids = batch.column(0).slice(run.first, run.n_docs)
-                yield pa.record_batch([ids, pa.array(counts, pa.int64()), pa.array(prints, pa.binary()), pa.array(minima, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "print", "signature"])
+                yield pa.record_batch([ids, pa.array(counts, pa.int64()), pa.array(prints, pa.binary()), pa.array(minima, pa.list_(pa.int64())), pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "print", "signature", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, print binary, signature array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, print binary, signature array<long>, sketch binary")
 
 
 def full_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -88,19 +91,40 @@ def similar(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * common >= percent * (n_a + n_b - common)
 
 
-def _posted_classes(seen: DataFrame) -> DataFrame:
-    """Classes that share enough coordinate values with others: class, n, and the shared ones from rare to frequent."""
-    classes = seen.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("class"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"))
-    posted = stage(classes.select("class", "n", F.posexplode("signature").alias("k", "value")).select("class", "n", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("value")).alias("element")), "postings")
+def _collide(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Whether two sketches agree in enough coordinates; different values share a byte now and then, never the reverse."""
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, COORDINATES) for x in (left, right))
+    return pa.array((a == b).sum(1) >= COLLISIONS)
+
+
+def _prefix_posts(seen: DataFrame) -> DataFrame:
+    """Every class with n and sketch under the rare ones of the coordinate values that it shares with others.
+
+    A class that shares fewer than COLLISIONS values has no partner; of m shared values, ordered by
+    frequency, any partner has one of the first m - COLLISIONS + 1.
+    """
+    classes = stage(
+        seen.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("class"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")).drop("print"),
+        "classes",
+    )
+    posted = classes.select("class", F.posexplode("signature").alias("k", "value")).select("class", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("value")).alias("element"))
     frequent = posted.groupBy("element").agg(F.count("*").alias("df")).where("df > 1")
-    shared = posted.join(frequent, "element").groupBy("class", "n").agg(F.sort_array(F.collect_list(F.struct("df", "element"))).alias("shared"))
-    return shared.where(F.size("shared") >= COLLISIONS).select("class", "n", F.col("shared.element").alias("elements"))
+    shared = posted.join(frequent, "element").groupBy("class").agg(F.sort_array(F.collect_list(F.struct("df", "element"))).alias("shared"))
+    prefix = F.slice("shared.element", F.lit(1), F.size("shared") - COLLISIONS + 1)
+    posts = shared.where(F.size("shared") >= COLLISIONS).select("class", F.explode(prefix).alias("element"))
+    return posts.join(classes.select("class", "n", "sketch"), "class")
+
+
+def _meeting(x: DataFrame, y: DataFrame, condition: Column) -> DataFrame:
+    """Pairs a > b of classes that meet under an element of x and y and collide often enough."""
+    met = x.alias("x").join(y.alias("y"), (F.col("x.element") == F.col("y.element")) & condition)
+    collide = F.arrow_udf(_collide, "boolean")
+    return met.where(collide("x.sketch", "y.sketch")).select(F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets are similar enough."""
-    left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    joined = pairs.join(left, "a").join(right, "b")
+    joined = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.arrow_udf(_common, "bigint")("set_a", "set_b")
     counted = joined.select("a", "b", F.size("set_a").alias("n_a"), F.size("set_b").alias("n_b"), common.alias("common"))
     return counted.where(similar(F.col("common"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
@@ -108,37 +132,45 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def links_between_classes(docs: DataFrame, seen: DataFrame, width: int, percent: int) -> DataFrame:
     """Confirmed links that connect all similar classes, as columns a and b."""
-    classes = stage(_posted_classes(seen), "classes")
-    texts = docs.select("doc_id", "text").join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
-    sets = stage(full_sets(texts.dropDuplicates(["doc_id"]), width), "sets")
-    # shingles that no other candidate has are lost for every intersection, which bounds a class's similarities
-    alone = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("df"), F.min("doc_id").alias("class")).where("df = 1")
-    private = alone.groupBy("class").agg(F.count("*").alias("private"))
+    posts = stage(_prefix_posts(seen), "prefixes")
+    crowded = posts.groupBy("element").count().where(F.col("count") > CROWD).select("element")
+    crowds = stage(posts.join(crowded, "element"), "crowds")
+    few = posts.join(crowded, "element", "left_anti")
+    comparable = similar(F.least("x.n", "y.n"), F.col("x.n"), F.col("y.n"), percent)
+    pairs = stage(_meeting(few, few, (F.col("x.class") > F.col("y.class")) & comparable), "pairs")
+
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowds.select("class")).distinct()
+    texts = docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = stage(full_sets(texts, width), "sets")
+    links = stage(_confirmed(pairs, sets, percent), "links")
+    return links.union(_links_in_crowds(crowds, links, sets, percent)) if crowds.take(1) else links
+
+
+def _links_in_crowds(crowds: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Further links among classes in long posting lists, without comparing all members.
+
+    Each list is first linked to its most typical member and to one drawn by hash. Then members outside
+    the list's largest component are compared with those of other components. Shingles that no other
+    class in the lists has are lost for every intersection, which rules most of these pairs out.
+    """
+    members = crowds.select("class").distinct()
+    shingled = sets.join(members, F.col("doc_id") == F.col("class"), "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
+    alone = shingled.groupBy("shingle").agg(F.count("*").alias("df"), F.min("doc_id").alias("class")).where("df = 1").groupBy("class").agg(F.count("*").alias("private"))
     most = F.col("n") - F.coalesce("private", F.lit(0))
-    usable = classes.join(private, "class", "left").select("class", "n", most.alias("most"), "elements").where(similar(F.col("most"), F.col("n"), F.col("most"), percent))
-    prefix = F.slice("elements", F.lit(1), F.size("elements") - COLLISIONS + 1)
-    posts = stage(usable.select("class", "n", "most", "elements", F.explode(prefix).alias("element")), "prefixes")
-
-    def possible(a: str, b: str) -> Column:
-        x, y = (lambda c: F.col(f"{a}.{c}")), (lambda c: F.col(f"{b}.{c}"))
-        within_bound = similar(F.least(x("most"), y("most")), x("n"), y("n"), percent)
-        return within_bound & (F.size(F.array_intersect(x("elements"), y("elements"))) >= COLLISIONS)
-
-    # first every list's members against two of them: the most typical one and one drawn by hash
-    order = F.struct("most", -F.col("class")), F.struct(F.xxhash64("class", "element"), "class")
-    centres = posts.groupBy("element").agg(*[F.max_by(F.struct("class", "n", "most", "elements"), o).alias(f"c{k}") for k, o in enumerate(order)])
-    centres = centres.select("element", F.explode(F.array("c0", "c1")).alias("c")).select("element", "c.*")
-    pairs = posts.alias("x").join(centres.alias("y"), (F.col("x.element") == F.col("y.element")) & (F.col("x.class") != F.col("y.class")) & possible("x", "y"))
-    pair = F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b")
-    first = stage(_confirmed(pairs.select(*pair).distinct(), sets, percent), "first-links")
-
-    # then the members outside a list's largest component against those of other components
-    components = connected_components(first)
-    labelled = stage(posts.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class")), "labelled")
+    posts = stage(crowds.join(alone, "class", "left").select("element", "class", "n", "sketch", most.alias("most")).where(similar(F.col("most"), F.col("n"), F.col("most"), percent)), "crowded")
+    possible = similar(F.least("x.most", "y.most"), F.col("x.n"), F.col("y.n"), percent)
+
+    member = F.struct("class", "n", "most", "sketch")
+    typical, drawn = F.struct(F.col("most") / F.col("n"), -F.col("class")), F.struct(F.xxhash64("class", "element"), "class")
+    centres = posts.groupBy("element").agg(F.array(F.max_by(member, typical), F.max_by(member, drawn)).alias("centres"))
+    centres = centres.select("element", F.explode("centres").alias("c")).select("element", "c.*")
+    first = stage(_confirmed(_meeting(posts, centres, (F.col("x.class") != F.col("y.class")) & possible), sets, percent), "crowd-links")
+
+    components = connected_components(links.union(first)).withColumnRenamed("node", "class")
+    labelled = stage(posts.join(components, "class", "left").withColumn("component", F.coalesce("component", "class")), "labelled")
     largest = labelled.groupBy("element", "component").count().groupBy("element").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n_components")).where("n_components > 1")
-    open_posts = labelled.join(largest, "element")
-    pairs = open_posts.where("component <> largest").alias("x").join(open_posts.alias("y"), (F.col("x.element") == F.col("y.element")) & (F.col("x.component") != F.col("y.component")) & possible("x", "y"))
-    return first.union(_confirmed(pairs.select(*pair).distinct(), sets, percent))
+    apart = labelled.join(largest, "element")
+    return first.union(_confirmed(_meeting(apart.where("component <> largest"), apart, (F.col("x.component") != F.col("y.component")) & possible), sets, percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = 2, percent: int = 80) -> DataFrame:
