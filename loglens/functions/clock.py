@@ -1,4 +1,8 @@
-"""Column expressions over event times (timestamp_ntz)."""
+"""Column expressions over event times (timestamp_ntz), the same in every session time zone.
+
+Functions that convert to a zoned timestamp on the way, such as ``date_format``, shift times that a
+clock change skips; these expressions use the fields of the local time only.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,10 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _micros_of_minute(ts: Column) -> Column:
+    return (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def seconds_of_day(ts: str | Column = "ts") -> Column:
     """Whole seconds since midnight of the timestamp's own day."""
     ts = _col(ts)
@@ -37,12 +45,17 @@ def clock_window_start(ts: str | Column = "ts", minutes: int = 3) -> Column:
 
 def truncate_millis(ts: str | Column = "ts") -> Column:
     """`ts` cut to whole milliseconds."""
-    return F.date_trunc("millisecond", _col(ts)).cast("timestamp_ntz")
+    ts = _col(ts)
+    return F.timestamp_add("MICROSECOND", -F.pmod(_micros_of_minute(ts), F.lit(1000)), ts)
 
 
 def clock_text(ts: str | Column = "ts") -> Column:
     """`HH:mm:ss.SSS` of the timestamp, milliseconds cut."""
-    return F.date_format(_col(ts), "HH:mm:ss.SSS")
+    ts = _col(ts)
+    micros = _micros_of_minute(ts)
+    two = lambda c: F.lpad(c.cast("string"), 2, "0")
+    millis = F.lpad(F.floor(F.pmod(micros, F.lit(1_000_000)) / 1000).cast("string"), 3, "0")
+    return F.concat(two(F.hour(ts)), F.lit(":"), two(F.minute(ts)), F.lit(":"), two(F.second(ts)), F.lit("."), millis)
 
 
 def interval_label(interval_start: str | Column = "interval_start", minutes: int = 3) -> Column:
@@ -52,10 +65,11 @@ def interval_label(interval_start: str | Column = "interval_start", minutes: int
 
 def epoch_micros(ts: str | Column = "ts") -> Column:
     """Microseconds since 1970-01-01 00:00 of a timestamp_ntz (zone-free)."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+    ts = _col(ts)
+    minutes = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + _micros_of_minute(ts)
 
 
 def millis_between(later: str | Column, earlier: str | Column) -> Column:
     """`later - earlier` in whole milliseconds, rounded down (zone-free)."""
-    diff_us = F.timestamp_diff("MICROSECOND", _col(earlier), _col(later))
-    return F.floor(diff_us / F.lit(1000)).cast("long")
+    return F.floor((epoch_micros(later) - epoch_micros(earlier)) / F.lit(1000)).cast("long")

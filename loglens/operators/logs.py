@@ -203,7 +203,7 @@ def error_rate_by_hour(lines: DataFrame) -> DataFrame:
     """Per hour: valid lines, those with parsed level ERROR, and their ratio."""
     rows = parsed_lines(lines, ["ts", "level"])
     return (
-        rows.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"))
+        rows.groupBy(clock_window_start("ts", 60).alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
             F.count_if(F.col("level") == "ERROR").alias("n_errors"),

@@ -100,7 +100,7 @@ def sorted_error_interval_report(lines: DataFrame, out_dir: str, minutes: int =
 def level_distribution_report(lines: DataFrame, out_dir: str, minutes: int = 3, num_files: int = 2) -> DataFrame:
     """Writes ``TypeDistributionByWindow``: ``yyyy-MM-dd HH:mm:ss level<TAB>count`` per window and level."""
     result = cut_lineage(logs.level_distribution(lines, minutes))
-    key = F.concat_ws(" ", F.date_format("window_start", "yyyy-MM-dd HH:mm:ss"), F.col("level"))
+    key = F.concat_ws(" ", F.substring(F.col("window_start").cast("string"), 1, 19), F.col("level"))
     write_report(result, out_dir, "TypeDistributionByWindow", num_files, key=key, values=["n_messages"])
     return result
 

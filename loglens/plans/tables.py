@@ -4,26 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Columns that identify one logical row of each table; copies share them.
-ROW_KEYS = {
-    "log_lines": ("source_file", "line_no"),
-    "app_events": ("event_id",),
-}
-
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<tables_dir>/<name>.parquet``.
-
-    A large table scans as many tasks as it has file splits. A small one
-    stored as a single row group would scan as one task and leave the rest
-    of the cluster idle; it is then hash-partitioned by its row key over the
-    session's parallelism. Later de-duplication on that key reuses the
-    partitioning, so the spread costs no extra shuffle.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    keys = ROW_KEYS.get(name)
-    if keys:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target, *keys)
-    return df
+    """The table ``name`` stored as ``<tables_dir>/<name>.parquet``, scanned as its files are split."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -76,6 +76,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` once to the shared folder and reads it back, which also gives the planner its size."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strips a ``file:`` scheme for local file-system access."""
     return path[len("file:"):] if path.startswith("file:") else path
@@ -110,6 +117,7 @@ __all__ = [
     "work_dir",
     "new_run_dir",
     "cut_lineage",
+    "staged",
     "exists",
     "touch",
     "list_files",

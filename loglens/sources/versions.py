@@ -10,6 +10,9 @@ becomes visible whole or not at all.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -69,33 +72,42 @@ def read_part(spark: SparkSession, root: str, part: str, schema: StructType, lat
     bases = [i for i, v in enumerate(versions) if exists(spark, f"{v}/{BASE_MARKER}")]
     if bases:
         versions = versions[bases[-1]:]
-    if latest_only:
-        versions = versions[-1:]
     paths = [f"{v}/{part}" for v in versions if exists(spark, f"{v}/{part}")]
+    if latest_only:
+        paths = paths[-1:]
     if not paths:
         return spark.createDataFrame([], schema)
-    return _read(spark, paths, schema)
+    frames = [spark.read.schema(schema).parquet(p) for p in paths]
+    return reduce(DataFrame.unionByName, frames)
 
 
-def _read(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    frames = [spark.read.schema(schema).parquet(p) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def part_names(spark: SparkSession, root: str) -> set[str]:
+    """Names of all parts that some committed version holds."""
+    found = set()
+    for version in committed(spark, root):
+        hpath, fs = _fs(spark, version)
+        found |= {st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()}
+    return found
 
 
-def compact(spark: SparkSession, root: str, parts: dict[str, tuple[StructType, list[str]]]) -> str:
+def compact(
+    spark: SparkSession, root: str, parts: dict[str, tuple[StructType, list[str]]], snapshots: Collection[str] = ()
+) -> str:
     """Rewrites every committed version into one base version.
 
     ``parts`` maps a part name to its schema and partition columns. Reads of
-    the new version give the same rows as before (``latest_only`` parts keep
-    only their latest snapshot), but from one folder per part instead of one
-    per batch, so long-running tables do not grow their read plans.
+    the new version give the same rows as before, but from one folder per
+    part instead of one per batch, so long-running tables do not grow their
+    read plans. Parts named in ``snapshots`` are written whole by every batch,
+    so only their latest copy is kept. Every stored part must be listed, or
+    its rows would vanish behind the new base.
     """
+    missing = part_names(spark, root) - set(parts)
+    if missing or set(snapshots) - set(parts):
+        raise ValueError(f"parts must list every stored part; missing: {sorted(missing | (set(snapshots) - set(parts)))}")
     version = new_version(spark, root)
     for part, (schema, partition_by) in parts.items():
-        rows = read_part(spark, root, part, schema)
+        rows = read_part(spark, root, part, schema, latest_only=part in snapshots)
         writer = rows.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

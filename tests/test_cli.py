@@ -1,7 +1,4 @@
-"""The report runner over a folder of text log files.
-
-The log files below are made up for the tests.
-"""
+"""The report runner over a folder of text log files."""
 
 from __future__ import annotations
 
@@ -11,19 +8,20 @@ import tempfile
 from loglens.plans import cli, reports
 from loglens.sources.text import read_report
 
+# Invented lines of an invented shop service.
 DAY1 = [
-    "10:23:35.032 [main] INFO  gen.sim.Main$ - Log generator session started...",
-    "10:23:36.000 [w-1] ERROR gen.sim.Producer$ - lost INFO packet",
-    "10:24:01.500 [w-1] ERROR gen.sim.Producer$ - disk full",
-    "10:26:37.000 [w-2] WARN  gen.sim.Producer$ - slow",
-    "\tat gen.sim.Producer.emit(Producer.scala:57)",
-    "10:40:00.000 [w-2] ERROR gen.sim.Producer$ - again",
+    "06:00:10.250 [boot] INFO  shop.Orders - taking orders from now on",
+    "06:00:12.000 [w-1] ERROR shop.Stock - lost INFO packet",
+    "06:01:40.500 [w-1] ERROR shop.Stock - disk full",
+    "06:04:00.000 [w-2] WARN  shop.Stock - slow",
+    "\tat shop.Stock.reserve(Stock.scala:12)",
+    "06:20:00.000 [w-2] ERROR shop.Stock - again",
 ]
 
 
 def _folder() -> str:
     root = tempfile.mkdtemp(prefix="loglens-logs-")
-    with open(os.path.join(root, "LogFileGenerator.2022-09-20.log"), "w") as f:
+    with open(os.path.join(root, "shop.2024-05-06.log"), "w") as f:
         f.write("\n".join(DAY1) + "\n")
     return root
 
@@ -32,7 +30,7 @@ def test_folder_lines_are_numbered(spark):
     lines = cli.log_folder_lines(spark, _folder())
     got = sorted((r.line_no, r.line) for r in lines.collect())
     assert got == list(enumerate(DAY1, start=1))
-    assert {str(r.log_date) for r in lines.collect()} == {"2022-09-20"}
+    assert {str(r.log_date) for r in lines.collect()} == {"2024-05-06"}
 
 
 def test_reports_over_a_folder(spark):
@@ -42,5 +40,5 @@ def test_reports_over_a_folder(spark):
     counts = {r.key: r.value for r in read_report(spark, outcome["TypeCount"]).collect()}
     assert counts == {"INFO": 2, "ERROR": 2, "WARN": 1}
     intervals = {r.key: r.value for r in read_report(spark, outcome["ErrorIntervalSort"]).collect()}
-    assert intervals == {"10:23:35.0323min block": 2, "10:40:00.0003min block": 1}
+    assert intervals == {"06:00:10.2503min block": 2, "06:20:00.0003min block": 1}
     assert cli.main(["--input", logs_dir, "--output", out, "--reports", "TypeCount"]) == 1

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.plans import incremental, reports
-from loglens.sources import text
+from loglens.sources import text, versions
 from loglens.sources.delivered import with_line_fields
 
 T0 = dt.datetime(2024, 3, 1, 9, 0, 0)
@@ -137,3 +137,44 @@ def test_daily_archive_order(spark):
             assert got == want
         with pytest.raises(Exception):
             text.write_daily_logs(df, out)
+
+
+def test_compaction_keeps_snapshots_and_refuses_partial_lists(spark, tmp_path):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    schema = StructType([StructField("key", StringType()), StructField("n", LongType())])
+    root = str(tmp_path / "table")
+    for n in (1, 2):
+        version = versions.new_version(spark, root)
+        spark.createDataFrame([("a", n)], schema).write.parquet(f"{version}/counts")
+        spark.createDataFrame([(f"row{n}", n)], schema).write.parquet(f"{version}/rows")
+        versions.commit(spark, version)
+    with pytest.raises(ValueError):
+        versions.compact(spark, root, {"rows": (schema, [])})
+    versions.compact(spark, root, {"rows": (schema, []), "counts": (schema, [])}, snapshots=["counts"])
+    assert [tuple(r) for r in versions.read_part(spark, root, "counts", schema, latest_only=True).collect()] == [("a", 2)]
+    assert sorted(r.n for r in versions.read_part(spark, root, "rows", schema).collect()) == [1, 2]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from loglens.functions import clock
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.sql("select timestamp_ntz'2024-03-10 02:30:05.123456' ts, timestamp_ntz'2024-03-10 03:00:00' later")
+    found = []
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = times.select(
+                clock.clock_text("ts"),
+                clock.millis_between("later", "ts"),
+                clock.clock_window_start("ts", 60).cast("string"),
+                clock.truncate_millis("ts").cast("string"),
+                clock.epoch_micros(F.lit("1970-01-02 00:00:00.5").cast("timestamp_ntz")),
+            ).first()
+            found.append(tuple(row))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found[0] == found[1] == ("02:30:05.123", 1794876, "2024-03-10 02:00:00", "2024-03-10 02:30:05.123", 86_400_500_000)
