@@ -23,6 +23,9 @@ from loglens.llm.tables import stage
 #: Companions tried for each length when patterns are enumerated.
 CHOICES = 12
 STEPS = 400
+WEIGHT = 2
+#: Shares of the fitted repeat counts that are tried.
+SHARES = (1.0, 0.9, 0.75, 0.5, 0.25)
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"
 
@@ -69,47 +72,56 @@ def exact_patterns(present: np.ndarray, capacity: int) -> np.ndarray:
         third = np.maximum(1, (capacity - lengths - second) // 2)
         found.append(np.stack([lengths, second, third, capacity - lengths - second - third], 1))
     rows = np.sort(np.concatenate(found), 1)[:, ::-1]
-    valid = (rows >= 0).all(1) & (rows[:, 1] > 0) & (present[rows] | (rows == 0)).all(1)
-    return np.unique(rows[valid], axis=0)
+    rows = rows[(rows >= 0).all(1) & (rows[:, 1] > 0)]
+    return np.unique(rows[(present[rows] | (rows == 0)).all(1)], axis=0)
 
 
 def fit_repeats(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Non-negative repeat counts whose used lengths come closest to `counts` in least squares."""
+    """Non-negative repeat counts whose used lengths come closest to `counts` in least squares.
+
+    Longer pieces weigh more, since what is left of them is harder to place afterwards.
+    """
+    weight = (np.arange(len(counts)) / len(counts)) ** WEIGHT
     real = patterns > 0
     used = lambda x: np.bincount(patterns[real], np.repeat(x, real.sum(1)), len(counts))
     gain = lambda r: np.where(real, r[patterns], 0).sum(1)
     bound = np.ones(len(patterns))
     for _ in range(20):
-        bound = gain(used(bound))
+        bound = gain(weight * used(bound))
         norm = np.abs(bound).max()
         bound /= norm
     x = ahead = np.zeros(len(patterns))
     t = 1.0
     for _ in range(STEPS):
-        new = np.maximum(0, ahead + gain(counts - used(ahead)) / (1.05 * norm))
+        new = np.maximum(0, ahead + gain(weight * (counts - used(ahead))) / (1.05 * norm))
         t_new = (1 + (1 + 4 * t * t) ** 0.5) / 2
         ahead, x, t = new + (t - 1) / t_new * (new - x), new, t_new
     return x
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[int, tuple[int, ...]]]:
-    """How many sequences hold which lengths, using every piece of the histogram exactly once."""
-    left = counts.astype(np.int64).copy()
-    left[0] = 0
-    plan: list[tuple[int, tuple[int, ...]]] = []
-    if left[capacity]:
-        plan.append((int(left[capacity]), (capacity,)))
-        left[capacity] = 0
-    patterns = exact_patterns(left > 0, capacity)
-    if len(patterns):
-        repeats = np.floor(fit_repeats(patterns, left) + 1e-6).astype(np.int64)
-        for k in np.argsort(-repeats, kind="stable"):
-            lengths = patterns[k][patterns[k] > 0]
-            kinds, times = np.unique(lengths, return_counts=True)
-            n = int(min(repeats[k], (left[kinds] // times).min()))
-            if n > 0:
-                left[kinds] -= n * times
-                plan.append((n, tuple(lengths.tolist())))
+    """How many sequences hold which lengths, using every piece of the histogram exactly once.
+
+    The fit may spend short pieces that the rest would need as filling, so smaller shares of its repeat
+    counts are tried too, and the plan with the fewest sequences is taken.
+    """
+    counts = counts.astype(np.int64)
+    counts[0] = 0
+    patterns = exact_patterns(counts[:capacity] > 0, capacity)
+    repeats = fit_repeats(patterns, counts[:capacity]) if len(patterns) else np.zeros(0)
+    plans = [_plan(counts, patterns, np.floor(share * repeats + 1e-6).astype(np.int64), capacity) for share in SHARES]
+    return min(plans, key=lambda plan: sum(n for n, _ in plan))
+
+
+def _plan(counts: np.ndarray, patterns: np.ndarray, repeats: np.ndarray, capacity: int) -> list[tuple[int, tuple[int, ...]]]:
+    left, plan = counts.copy(), []
+    for k in np.argsort(-repeats, kind="stable"):
+        lengths = patterns[k][patterns[k] > 0]
+        kinds, times = np.unique(lengths, return_counts=True)
+        n = int(min(repeats[k], (left[kinds] // times).min()))
+        if n > 0:
+            left[kinds] -= n * times
+            plan.append((n, tuple(lengths.tolist())))
     return plan + best_fit(left, capacity)
 
 
