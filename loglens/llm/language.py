@@ -8,6 +8,7 @@ into one weight matrix, and batches of texts are scored by a matrix product.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,8 @@ UNKNOWN = "und"
 #: Hash buckets of n-grams, and the n-gram lengths in bytes.
 BUCKETS = 1 << 14
 GRAMS = (2, 3, 4)
+#: Texts whose presence vectors are held at once.
+BATCH = 128
 
 _LETTERS = np.full(256, 32, np.uint32)
 _LETTERS[97:123] = np.arange(97, 123)
@@ -44,9 +47,17 @@ def presence(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return found.reshape(n_docs, BUCKETS)
 
 
+def presence_batches(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Presence rows of all texts in order, at most BATCH texts at a time, so that many short ones fit in memory."""
+    for run in word_runs(texts):
+        for at in range(0, run.n_docs, BATCH):
+            bounds = run.doc_starts[at : at + BATCH + 1]
+            yield presence(run.data[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+
 def packed_presence(texts: pa.Array) -> pa.Array:
     """Presence vectors as bit strings of BUCKETS / 8 bytes."""
-    rows = [bits.tobytes() for run in word_runs(texts) for bits in np.packbits(presence(run.data, run.doc_starts), axis=1)]
+    rows = [bits.tobytes() for found in presence_batches(texts) for bits in np.packbits(found, axis=1)]
     return pa.array(rows, pa.binary())
 
 
@@ -68,8 +79,8 @@ class LanguageModel:
 
         def score(texts: pa.Array) -> pa.Array:
             names, margins = [], []
-            for run in word_runs(texts):
-                rows = presence(run.data, run.doc_starts).astype(np.float32)
+            for found in presence_batches(texts):
+                rows = found.astype(np.float32)
                 values = rows @ weights / np.sqrt(np.maximum(1, rows.sum(1, keepdims=True)))
                 best = np.clip((values.max(1) + 1) / 2, 0, 1)
                 names += [languages[k] if likeness >= least else UNKNOWN for k, likeness in zip(values.argmax(1), best, strict=True)]

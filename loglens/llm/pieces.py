@@ -15,7 +15,7 @@ import pyarrow as pa
 from loglens.llm.words import RUN_BYTES, mix
 
 #: Distinct pieces a worker remembers before it starts afresh; bounds memory, not results.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 150_000
 
 _BASE = 0xD6E8FEB86659FD95
 _tables: list[np.ndarray] = []
