@@ -81,11 +81,6 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
-def _common(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Size of the intersection of two arrays of distinct values, row by row."""
-    return pa.array([len(np.intersect1d(a.values.to_numpy(), b.values.to_numpy(), assume_unique=True)) for a, b in zip(left, right, strict=True)], pa.int64())
-
-
 def similar(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     """Whether so large an intersection makes two sets of these sizes similar enough."""
     return 100 * common >= percent * (n_a + n_b - common)
@@ -125,7 +120,7 @@ def _meeting(x: DataFrame, y: DataFrame, condition: Column) -> DataFrame:
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets are similar enough."""
     joined = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    common = F.arrow_udf(_common, "bigint")("set_a", "set_b")
+    common = F.size(F.array_intersect("set_a", "set_b"))
     counted = joined.select("a", "b", F.size("set_a").alias("n_a"), F.size("set_b").alias("n_b"), common.alias("common"))
     return counted.where(similar(F.col("common"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
@@ -140,7 +135,8 @@ def links_between_classes(docs: DataFrame, seen: DataFrame, width: int, percent:
     pairs = stage(_meeting(few, few, (F.col("x.class") > F.col("y.class")) & comparable), "pairs")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowds.select("class")).distinct()
-    texts = docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # the ids grow with the corpus, so texts meet them by a shuffle at every size; the same one serves to drop repeated rows
+    texts = docs.select("doc_id", "text").join(involved.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = stage(full_sets(texts, width), "sets")
     links = stage(_confirmed(pairs, sets, percent), "links")
     return links.union(_links_in_crowds(crowds, links, sets, percent)) if crowds.take(1) else links
