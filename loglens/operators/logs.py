@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.clock import clock_window_start, millis_between, seconds_of_day
-from loglens.functions.lines import tag_level
+from loglens.functions.lines import has_tag, tag_level
 from loglens.functions.patterns import (
     DESIGNATED_PATTERN,
     instance_count,
@@ -368,3 +368,62 @@ def message_gaps_by_host(lines: DataFrame, in_range: tuple[int, int] = (1000, 10
         F.avg("gap_ms").cast("double").alias("avg_gap_ms"),
         (F.count_if((F.col("gap_ms") >= lo) & (F.col("gap_ms") < hi)) / F.count(F.lit(1))).cast("double").alias("in_range"),
     )
+
+
+# A blank-separated token that holds a digit. The lookbehind tries each token once, from its first character.
+VARIABLE_TOKEN = r"(?<![^ \t\n\x0B\f\r])[^ \t\n\x0B\f\r0-9]*+[0-9][^ \t\n\x0B\f\r]*+"
+
+# Shares of the levels among generated messages.
+EXPECTED_SHARES = {"INFO": 0.70, "WARN": 0.19, "DEBUG": 0.10, "ERROR": 0.01}
+
+
+def message_template_counts(lines: DataFrame) -> DataFrame:
+    """Messages grouped by shape: tokens with a digit become ``<*>``, everything else stays.
+
+    Per template: valid lines, different messages and different hosts. Lines collapse to one row per
+    message and host first, so a frequent template is spread over its messages.
+    """
+    texts = parsed_lines(lines, ["host", "message"]).groupBy("message", "host").agg(F.count(F.lit(1)).alias("n"))
+    return texts.groupBy(F.regexp_replace("message", VARIABLE_TOKEN, "<*>").alias("template")).agg(
+        F.sum("n").alias("n_lines"),
+        F.count_distinct("message").alias("n_messages"),
+        F.count_distinct("host").alias("n_hosts"),
+    )
+
+
+def level_mix_deviation(lines: DataFrame, shares: dict[str, float] | None = None) -> DataFrame:
+    """Per host and day, the chi-square distance of the level counts from the expected ``shares``.
+
+    Only lines of the listed levels take part; a level without lines counts as 0.
+    """
+    shares = shares or EXPECTED_SHARES
+    rows = parsed_lines(lines, ["host", "log_date", "level"]).where(F.col("level").isin(*shares))
+    counts = {level: F.count_if(F.col("level") == level) for level in shares}
+    n = F.count(F.lit(1))
+    terms = [(counts[level] - n * F.lit(p)) ** 2 / (n * F.lit(p)) for level, p in shares.items()]
+    return rows.groupBy("host", "log_date").agg(n.alias("n_lines"), sum(terms[1:], terms[0]).alias("chi_square"))
+
+
+def error_context(lines: DataFrame, tag: str = "ERROR", reach: int = 5) -> DataFrame:
+    """Every line holding ``tag`` with the lines up to ``reach`` before and after it in its file.
+
+    Each hit asks for its neighbours by line number, so the join is on single file lines and a large
+    file or a burst of errors does not gather in one task.
+    """
+    file_lines = distinct_file_lines(lines.select(*LINE_KEY, "line"))
+    hits = distinct_file_lines(lines.where(has_tag("line", tag)).select(*LINE_KEY))
+    offsets = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
+    wanted = hits.select("source_file", F.col("line_no").alias("error_line_no"), offsets.alias("line_offset"))
+    wanted = wanted.withColumn("line_no", F.col("error_line_no") + F.col("line_offset"))
+    return wanted.join(file_lines, list(LINE_KEY)).select("source_file", "error_line_no", "line_offset", "line")
+
+
+def daily_arrival_progress(lines: DataFrame) -> DataFrame:
+    """Per log day, how many of its file lines had first arrived by the end of each arrival day."""
+    arrivals = lines.groupBy(*LINE_KEY, "log_date").agg(F.min("ingested_at").alias("arrived"))
+    per_day = arrivals.groupBy("log_date", F.to_date("arrived").alias("arrival_date")).agg(F.count(F.lit(1)).alias("n_new"))
+    day = Window.partitionBy("log_date")
+    so_far = F.sum("n_new").over(day.orderBy("arrival_date"))
+    return per_day.select(
+        "log_date", "arrival_date", "n_new", so_far.alias("n_so_far"), (so_far / F.sum("n_new").over(day)).alias("share_so_far")
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import interval_reports, logs, tags
+from loglens.operators import interval_reports, logs, sessions, tags, traces
 from loglens.plans.tables import load
 from loglens.sources import delivered
 
@@ -209,3 +209,39 @@ def top_error_intervals_per_host(spark: SparkSession, tables_dir: str) -> DataFr
 def error_burst_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive anchored intervals with at least five ERROR lines, per host and day."""
     return interval_reports.error_burst_spans(_lines(spark, tables_dir), threshold=5)
+
+
+# Reports that look at neighbouring lines, sessions and arrivals.
+
+
+def _all_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the log generators and of the workers, which have no file in common."""
+    return delivered.with_line_fields(load(spark, tables_dir, "log_lines").unionByName(load(spark, tables_dir, "worker_lines")))
+
+
+def session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_report(_all_lines(spark, tables_dir))
+
+
+def first_error_after_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.first_error_after_start(_all_lines(spark, tables_dir))
+
+
+def message_template_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.message_template_counts(_all_lines(spark, tables_dir))
+
+
+def level_mix_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.level_mix_deviation(_lines(spark, tables_dir))
+
+
+def error_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.error_context(_lines(spark, tables_dir), "ERROR", reach=5)
+
+
+def daily_arrival_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.daily_arrival_progress(_lines(spark, tables_dir))
+
+
+def stack_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traces.stack_traces(_lines(spark, tables_dir))

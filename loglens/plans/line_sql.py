@@ -421,3 +421,93 @@ runs AS (
        count(*) AS n_intervals, CAST(sum(n_errors) AS BIGINT) AS n_errors
 FROM runs GROUP BY host, log_date, run""",
 )
+
+_BOTH_TABLES = "FROM (SELECT * FROM log_lines UNION ALL SELECT * FROM worker_lines))"
+_ALL_LOGS = _LOGS.replace("FROM log_lines)", _BOTH_TABLES)
+
+_SESSIONS = (
+    _ALL_LOGS
+    + """,
+numbered AS (
+    SELECT *, coalesce(message = 'Log generator session started...', false) AS opens,
+           CAST(sum(CASE WHEN message = 'Log generator session started...' THEN 1 ELSE 0 END)
+                OVER (PARTITION BY source_file ORDER BY line_no) AS INTEGER) AS session_no
+    FROM {rows}
+)"""
+)
+
+SESSION_REPORT_SQL = _with(
+    _SESSIONS.replace("{rows}", "(SELECT l.*, t.tag_level FROM logs l JOIN tagged t USING (source_file, line_no))"),
+    """SELECT source_file, session_no, min(host) AS host, max(CASE WHEN opens THEN ts END) AS started_at,
+       max(ts) AS last_ts, count(*) AS n_lines,
+       count(*) FILTER (tag_level = 'INFO') AS n_info, count(*) FILTER (tag_level = 'WARN') AS n_warn,
+       count(*) FILTER (tag_level = 'DEBUG') AS n_debug, count(*) FILTER (tag_level = 'ERROR') AS n_error,
+       coalesce(bool_or(message = 'Shutting down emitter, bye'), false) AS finished
+FROM numbered GROUP BY source_file, session_no""",
+)
+
+FIRST_ERROR_AFTER_START_SQL = _with(
+    _SESSIONS.replace("{rows}", "valid_logs"),
+    """SELECT source_file, session_no, min(host) AS host, max(CASE WHEN opens THEN ts END) AS started_at,
+       min(line_no) FILTER (contains(line, 'ERROR')) AS error_line_no,
+       arg_min(ts, line_no) FILTER (contains(line, 'ERROR')) AS error_at,
+       date_diff('millisecond', max(CASE WHEN opens THEN ts END),
+                 arg_min(ts, line_no) FILTER (contains(line, 'ERROR'))) AS delay_ms
+FROM numbered WHERE session_no > 0 GROUP BY source_file, session_no""",
+)
+
+MESSAGE_TEMPLATE_COUNTS_SQL = _with(
+    _ALL_LOGS,
+    r"""SELECT regexp_replace(message, '[^ \t\n\x0B\f\r]*[0-9][^ \t\n\x0B\f\r]*', '<*>', 'g') AS template,
+       count(*) AS n_lines, count(DISTINCT message) AS n_messages, count(DISTINCT host) AS n_hosts
+FROM valid_logs GROUP BY template""",
+)
+
+LEVEL_MIX_DEVIATION_SQL = _with(
+    _LOGS
+    + """,
+shares(level, p) AS (VALUES ('INFO', 0.7::DOUBLE), ('WARN', 0.19::DOUBLE), ('DEBUG', 0.1::DOUBLE), ('ERROR', 0.01::DOUBLE)),
+totals AS (SELECT host, log_date, count(*) AS n FROM valid_logs JOIN shares USING (level) GROUP BY host, log_date),
+counts AS (SELECT host, log_date, level, count(*) AS c FROM valid_logs GROUP BY host, log_date, level)""",
+    """SELECT host, log_date, n AS n_lines, sum((coalesce(c, 0) - n * p) ^ 2 / (n * p)) AS chi_square
+FROM totals CROSS JOIN shares LEFT JOIN counts USING (host, log_date, level) GROUP BY host, log_date, n""",
+)
+
+ERROR_CONTEXT_SQL = _with(
+    _FILE_LINES,
+    """SELECT e.source_file, e.line_no AS error_line_no, x.line_no - e.line_no AS line_offset, x.line
+FROM file_lines e JOIN file_lines x ON x.source_file = e.source_file AND x.line_no BETWEEN e.line_no - 5 AND e.line_no + 5
+WHERE contains(e.line, 'ERROR')""",
+)
+
+DAILY_ARRIVAL_PROGRESS_SQL = _with(
+    _FILE_LINES
+    + """,
+arrived AS (
+    SELECT f.log_date, CAST(a.first_at AS DATE) AS arrival_date, count(*) AS n
+    FROM file_lines f
+    JOIN (SELECT source_file, line_no, min(ingested_at) AS first_at FROM log_lines GROUP BY ALL) a USING (source_file, line_no)
+    GROUP BY ALL
+)""",
+    """SELECT a.log_date, a.arrival_date, a.n AS n_new, CAST(sum(b.n) FILTER (b.arrival_date <= a.arrival_date) AS BIGINT) AS n_so_far,
+       sum(b.n) FILTER (b.arrival_date <= a.arrival_date) / sum(b.n)::DOUBLE AS share_so_far
+FROM arrived a JOIN arrived b USING (log_date) GROUP BY a.log_date, a.arrival_date, a.n""",
+)
+
+STACK_TRACES_SQL = _with(
+    _LOGS
+    + r""",
+marked AS (
+    SELECT *, NOT is_valid AND regexp_matches(line, '^\t(at |\.\.\.)') AS is_frame FROM logs
+),
+runs AS (
+    SELECT source_file, min(line_no) AS start, count(*) AS n, arg_min(line, line_no) AS top
+    FROM (SELECT *, line_no - row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS run FROM marked WHERE is_frame)
+    GROUP BY source_file, run
+)""",
+    """SELECT h.source_file, h.line_no, split_part(h.line, ':', 1) AS exception, CAST(r.n AS INTEGER) AS n_frames,
+       substr(r.top, 2) AS top_frame, b.ts AS record_ts, b.level AS record_level, b.message AS record_message
+FROM runs r JOIN marked h ON h.source_file = r.source_file AND h.line_no = r.start - 1
+LEFT JOIN valid_logs b ON b.source_file = r.source_file AND b.line_no = r.start - 2
+WHERE NOT h.is_valid AND h.line <> ''""",
+)

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("log_lines", "app_events", "generator_runs")
+TABLES = ("log_lines", "worker_lines", "app_events", "generator_runs")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
