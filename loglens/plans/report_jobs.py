@@ -59,6 +59,19 @@ def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.read_reports(lines, outcome)
 
 
+def run_configured_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All eight reports with ten-minute intervals, errors tagged first, and a pattern of capital-led units."""
+    outcome = reports.run_reports(
+        _lines(spark, tables_dir),
+        new_run_dir(spark, "reports"),
+        reports.ALL_REPORT_NAMES,
+        minutes=10,
+        wanted=("ERROR", "WARN", "INFO", "DEBUG"),
+        pattern="([A-Z][5-9][f-w]){2,9}",
+    )
+    return reports.read_report_lines(spark, outcome)
+
+
 def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-tag line counts written as a two-file key/value report, read back."""
     counts = tags.count_by_level(_lines(spark, tables_dir))

@@ -22,12 +22,14 @@ materialised in the shared checkpoint folder, written, and returned.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.clock import interval_label
 from loglens.functions.lines import has_tag
+from loglens.functions.patterns import DESIGNATED_PATTERN
 from loglens.operators import logs, tags
 from loglens.operators.intervals import counts_by_interval
 from loglens.operators.ranking import number_rows
@@ -35,17 +37,19 @@ from loglens.session import cut_lineage, exists
 from loglens.sources.text import read_report, write_report
 
 REPORT_NAMES = ("TypeCount", "CharCount", "TypeDistribution", "ErrorIntervalSort")
+DOCUMENTED_REPORT_NAMES = ("ErrorIntervalSortDesc", "TypeDistributionByWindow", "CharCountByMessage", "CharCountLongestMatch")
+ALL_REPORT_NAMES = REPORT_NAMES + DOCUMENTED_REPORT_NAMES
 
 
-def type_count(lines: DataFrame) -> DataFrame:
+def type_count(lines: DataFrame, wanted: tags.Tags = None) -> DataFrame:
     """``key`` (tag) and ``value`` (file lines)."""
-    counts = tags.count_by_level(lines)
+    counts = tags.count_by_level(lines, wanted)
     return counts.select(F.col("level").alias("key"), F.col("n_messages").cast("long").alias("value"))
 
 
-def char_count(lines: DataFrame) -> DataFrame:
+def char_count(lines: DataFrame, wanted: tags.Tags = None) -> DataFrame:
     """``key`` (tag) and ``value`` (summed sixth-token length)."""
-    sums = tags.chars_by_level(lines)
+    sums = tags.chars_by_level(lines, wanted)
     return sums.select(F.col("level").alias("key"), F.col("total_chars").cast("long").alias("value"))
 
 
@@ -105,10 +109,10 @@ def level_distribution_report(lines: DataFrame, out_dir: str, minutes: int = 3,
     return result
 
 
-def longest_match_report(lines: DataFrame, out_dir: str, num_files: int = 2) -> DataFrame:
+def longest_match_report(lines: DataFrame, out_dir: str, num_files: int = 2, pattern: str = DESIGNATED_PATTERN) -> DataFrame:
     """Writes ``CharCountLongestMatch``: ``level<TAB>match_chars<TAB>message_chars``."""
     result = cut_lineage(
-        logs.longest_match_by_parsed_level(lines).select(
+        logs.longest_match_by_parsed_level(lines, pattern).select(
             "level", F.col("match_chars").cast("long"), F.col("message_chars").cast("long")
         )
     )
@@ -128,17 +132,27 @@ def message_chars_report(lines: DataFrame, out_dir: str, num_files: int = 2) ->
     return result
 
 
-def run_reports(lines: DataFrame, out_dir: str, names: Sequence[str] | None = None, num_files: int = 2) -> dict[str, str | Exception]:
-    """Runs the named classic reports (default all four), each into ``out_dir/<name>``.
+def run_reports(
+    lines: DataFrame,
+    out_dir: str,
+    names: Sequence[str] | None = None,
+    num_files: int = 2,
+    minutes: int = 3,
+    wanted: tags.Tags = None,
+    pattern: str = DESIGNATED_PATTERN,
+) -> dict[str, str | Exception]:
+    """Runs the named reports (default the four classic ones), each into ``out_dir/<name>``.
 
+    ``minutes`` is the width of intervals and windows, ``wanted`` the ordered tags of the per-tag
+    reports and ``pattern`` what the longest-match report looks for.
     Unknown names fail before anything is written. A report whose folder
     exists fails alone and its folder is left as it is; the others still run.
     Returns, per report, its folder or the error it stopped with.
     """
     names = list(REPORT_NAMES if names is None else names)
-    unknown = [n for n in names if n not in REPORT_NAMES]
+    unknown = [n for n in names if n not in ALL_REPORT_NAMES]
     if unknown:
-        raise ValueError(f"unknown report names: {unknown}; expected some of {list(REPORT_NAMES)}")
+        raise ValueError(f"unknown report names: {unknown}; expected some of {list(ALL_REPORT_NAMES)}")
     spark = lines.sparkSession
     outcome: dict[str, str | Exception] = {}
     sums = None
@@ -148,13 +162,21 @@ def run_reports(lines: DataFrame, out_dir: str, names: Sequence[str] | None = No
             outcome[name] = FileExistsError(f"{target} already exists")
             continue
         if name == "TypeCount":
-            write_report(type_count(lines), out_dir, name, num_files)
+            write_report(type_count(lines, wanted), out_dir, name, num_files)
         elif name in ("CharCount", "TypeDistribution"):
             # Both reports hold the same rows: compute them once.
-            sums = sums if sums is not None else cut_lineage(char_count(lines))
+            sums = sums if sums is not None else cut_lineage(char_count(lines, wanted))
             write_report(sums, out_dir, name, num_files)
+        elif name == "ErrorIntervalSortDesc":
+            sorted_error_interval_report(lines, out_dir, minutes)
+        elif name == "TypeDistributionByWindow":
+            level_distribution_report(lines, out_dir, minutes, num_files)
+        elif name == "CharCountByMessage":
+            message_chars_report(lines, out_dir, num_files)
+        elif name == "CharCountLongestMatch":
+            longest_match_report(lines, out_dir, num_files, pattern)
         else:
-            write_report(error_intervals_per_file(lines), out_dir, name, num_files, key="interval_label", values=["n_errors"])
+            write_report(error_intervals_per_file(lines, minutes), out_dir, name, num_files, key="interval_label", values=["n_errors"])
         outcome[name] = target
     return outcome
 
@@ -173,3 +195,14 @@ def read_reports(lines: DataFrame, outcome: dict[str, str | Exception]) -> DataF
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def read_report_lines(spark: SparkSession, outcome: dict[str, str | Exception]) -> DataFrame:
+    """Every line of the written reports as ``report, key, value``, the value being all text after the first tab."""
+    parts = F.split("value", "\t", 2)
+    frames = [
+        spark.read.text(path).select(F.lit(name).alias("report"), parts[0].alias("key"), parts[1].alias("value"))
+        for name, path in outcome.items()
+        if isinstance(path, str)
+    ]
+    return reduce(DataFrame.unionByName, frames, spark.createDataFrame([], "report string, key string, value string"))

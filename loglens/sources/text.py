@@ -19,12 +19,15 @@ from loglens.session import exists, list_files, touch
 def read_log_files(spark: SparkSession, paths: str | Sequence[str], default_date: str = "1970-01-01") -> DataFrame:
     """Text log files (folders, globs, compressed files) as ``value, source_file, log_date``.
 
-    ``log_date`` is the last ``yyyy-MM-dd`` in the file path, else
-    ``default_date``. Files are split across tasks by the text source.
+    ``log_date`` is the folder column of that name if there is one (filters on it then skip whole
+    folders), else the last ``yyyy-MM-dd`` in the file path, else ``default_date``. Files are split
+    across tasks by the text source.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("source_file"))
-    return df.withColumn("log_date", log_date_from_path("source_file", default_date))
+    df = spark.read.text(paths)
+    path = F.col("_metadata.file_path")
+    dated = F.col("log_date").cast("date") if "log_date" in df.columns else log_date_from_path(path, default_date)
+    return df.select("value", path.alias("source_file"), dated.alias("log_date"))
 
 
 def read_text_with_line_numbers(spark: SparkSession, path: str) -> DataFrame:

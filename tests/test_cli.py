@@ -42,3 +42,18 @@ def test_reports_over_a_folder(spark):
     intervals = {r.key: r.value for r in read_report(spark, outcome["ErrorIntervalSort"]).collect()}
     assert intervals == {"06:00:10.2503min block": 2, "06:20:00.0003min block": 1}
     assert cli.main(["--input", logs_dir, "--output", out, "--reports", "TypeCount"]) == 1
+
+
+def test_configured_reports_over_a_dated_folder(spark):
+    root, out = tempfile.mkdtemp(prefix="loglens-logs-"), tempfile.mkdtemp(prefix="loglens-reports-")
+    os.makedirs(os.path.join(root, "log_date=2024-05-07"))
+    with open(os.path.join(root, "log_date=2024-05-07", "shop.log"), "w") as f:
+        f.write("\n".join(DAY1) + "\n")
+    lines = cli.report_lines(spark, root)
+    assert {str(r.log_date) for r in lines.collect()} == {"2024-05-07"}
+    names = ",".join(reports.ALL_REPORT_NAMES)
+    assert cli.main(["--input", root, "--output", out, "--reports", names, "--minutes", "30", "--tags", "ERROR,INFO,WARN"]) == 0
+    written = {(r.report, r.key): r.value for r in reports.read_report_lines(spark, {n: f"{out}/{n}" for n in reports.ALL_REPORT_NAMES}).collect()}
+    assert written["TypeCount", "ERROR"] == "3" and written["TypeCount", "INFO"] == "1"
+    assert written["ErrorIntervalSortDesc", "06:00:10.25030min block"] == "3"
+    assert written["TypeDistributionByWindow", "2024-05-07 06:00:00 ERROR"] == "3"
