@@ -97,7 +97,7 @@ def sorted_error_interval_report(lines: DataFrame, out_dir: str, minutes: int =
     """
     order = [F.desc("n_errors"), F.asc("interval_start"), F.asc("source_file")]
     ranked = cut_lineage(number_rows(error_intervals_per_file(lines, minutes), order, "rank"))
-    write_report(ranked.orderBy("rank"), out_dir, "ErrorIntervalSortDesc", None, key="interval_label", values=["n_errors"])
+    write_report(ranked.repartition(1).sortWithinPartitions("rank"), out_dir, "ErrorIntervalSortDesc", None, key="interval_label", values=["n_errors"])
     return ranked.select("rank", "source_file", "interval_start", "interval_label", "n_errors")
 
 

@@ -57,3 +57,11 @@ def test_configured_reports_over_a_dated_folder(spark):
     assert written["TypeCount", "ERROR"] == "3" and written["TypeCount", "INFO"] == "1"
     assert written["ErrorIntervalSortDesc", "06:00:10.25030min block"] == "3"
     assert written["TypeDistributionByWindow", "2024-05-07 06:00:00 ERROR"] == "3"
+
+
+def test_ranked_report_is_one_file_in_order(spark):
+    out = tempfile.mkdtemp(prefix="loglens-reports-")
+    reports.sorted_error_interval_report(cli.report_lines(spark, _folder()), out)
+    (part,) = [f for f in os.listdir(f"{out}/ErrorIntervalSortDesc") if f.startswith("part-")]
+    with open(f"{out}/ErrorIntervalSortDesc/{part}") as f:
+        assert f.read().splitlines() == ["06:00:10.2503min block\t2", "06:20:00.0003min block\t1"]
