@@ -144,6 +144,20 @@ def test_repeated_passages_are_found_and_cut(docs):
     assert left == words(4, 90) + " " + words(5, 40)
 
 
+def test_passages_with_one_changed_word(spark):
+    rows, want = [], {}
+    for n in range(50, 71):
+        for k, at in enumerate((n // 2 - 3, n // 2, n // 2 + 2)):
+            own = words(1000 + 10 * n + k, n).split()
+            doc_id = 10 * n + k
+            rows.append((doc_id, " ".join([words(3 * doc_id, 30), *own, words(5 * doc_id, 30)])))
+            own[at] = "changed"
+            rows.append((doc_id + 5000, " ".join([words(7 * doc_id, 40), *own, words(11 * doc_id, 20)])))
+            want[doc_id + 5000, doc_id] = (40, 40 + n)
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id): (r.start_word, r.end_word) for r in got} == want
+
+
 def test_licenses(spark):
     texts = [(1, "Licensed under CC BY-NC 4.0; cc by cc by"), (2, None), (3, "GNU General\nPublic License, version 3"), (4, "xmit license mit licenses"), (4, "the MIT License")]
     got = [tuple(r) for r in licenses.scan(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id", "n_words").collect()]
