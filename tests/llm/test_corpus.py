@@ -158,6 +158,16 @@ def test_passages_with_one_changed_word(spark):
     assert {(r.doc_id, r.first_doc_id): (r.start_word, r.end_word) for r in got} == want
 
 
+def test_passages_of_which_an_earlier_document_has_a_part(spark):
+    rows, want = [], {}
+    for k, part in enumerate([30, 40, 45, 48, 49] * 6):
+        own, doc_id = words(9000 + k, 50), 10 * k
+        rows += [(doc_id + 1, " ".join(own.split()[:part]) + " " + words(9100 + k, 40)), (doc_id + 5, words(9200 + k, 30) + " " + own), (doc_id + 9, own + " " + words(9300 + k, 30))]
+        want[doc_id + 9, doc_id + 5] = (0, 50)
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id): (r.start_word, r.end_word) for r in got} == want
+
+
 def test_licenses(spark):
     texts = [(1, "Licensed under CC BY-NC 4.0; cc by cc by"), (2, None), (3, "GNU General\nPublic License, version 3"), (4, "xmit license mit licenses"), (4, "the MIT License")]
     got = [tuple(r) for r in licenses.scan(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id", "n_words").collect()]
