@@ -16,8 +16,10 @@ from loglens.llm.tables import stage
 
 def identified(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that resemble a known language; texts without a letter go too."""
-    model = language.train(docs.where(~language.is_held_out(F.col("doc_id"))))
-    return docs.where(model.predict(F.col("text"), least=0.2).lang_pred != language.UNKNOWN)
+    held_out = language.is_held_out(F.col("doc_id"))
+    model = language.train(docs.where(~held_out))
+    least = language.usual_score(model, docs.where(held_out))
+    return docs.where(model.predict(F.col("text"), least).lang_pred != language.UNKNOWN)
 
 
 def good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

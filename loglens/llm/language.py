@@ -127,6 +127,17 @@ def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     return fit(bits, np.array([r.lang for r in sample], object))
 
 
+def usual_score(model: LanguageModel, labelled: DataFrame, share: float = 0.005) -> float:
+    """Score that all but a `share` of labelled texts reach; 0 without any.
+
+    labelled: text, lang, rows on which the model was not trained. Texts in other languages and gibberish
+    score lower, though not near 0, as the best of several languages is taken.
+    """
+    usable = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
+    score = usable.select(model.predict(F.col("text")).score.alias("score")).agg(F.percentile_approx("score", share)).first()[0]
+    return max(0.0, (score or 0.0) - 1e-4)  # the last digits depend on the batch
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A third of documents, by id, on which no model is trained."""
     return F.crc32(doc_id.cast("string")) % 3 == 1

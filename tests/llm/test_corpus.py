@@ -213,6 +213,18 @@ def test_languages_and_quality(spark):
     assert judged[1].kept and not judged[500].kept and judged[501].signals.n_words == 2
 
 
+def test_texts_in_no_known_language_go(spark):
+    # four made-up languages, then texts in others and random letters
+    kinds = {"aen": "[^ae ]", "ioz": "[^io ]", "utr": "[^ut ]", "hkm": "[^hk ]"}
+    rows = [(i, re.sub(kinds[lang], lang[2], words(i, 60)), lang) for i in range(600) for lang in [list(kinds)[i % 4]]]
+    letters = random.Random(3)
+    odd = ["Все люди рождаются свободными и равными в своем достоинстве и правах.", "人人生而自由,在尊严和权利上一律平等。"]
+    odd += [" ".join("".join(letters.choices("bcdfgjlpqsvwxy", k=6)) for _ in range(n)) for n in (10, 60, 300)]
+    table = spark.createDataFrame(rows + [(1000 + i, t, None) for i, t in enumerate(odd)], "doc_id long, text string, lang string")
+    left = {r.doc_id for r in corpus_pipeline.identified(spark, table, "").collect()}
+    assert max(left) < 1000 and len(left) >= 590
+
+
 def test_empty_tables_and_pipeline(spark, docs, vocabulary, tmp_path):
     none = docs.limit(0)
     for found in (near_duplicates.near_duplicates(none), passages.repeated_passages(none), packing.pack_documents(none, vocabulary), language.identify(none), licenses.scan(none), token_counts.token_length_table(none, vocabulary)):
