@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import json
+import os
 from functools import lru_cache
 from itertools import chain
 
@@ -61,7 +63,8 @@ def split_points(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class ByteEncoder(PieceEncoder):
     """Ids of whole texts under a vocabulary of ranked byte strings (a .tiktoken file).
 
-    The strings of special tokens are ordinary text.
+    A .json file of the same name, if there is one, lists added tokens such as <|endoftext|>. Where a text holds one, it
+    has that token's own id, and the parts around it are split like texts of their own.
     """
 
     def __init__(self, path: str):
@@ -70,13 +73,28 @@ class ByteEncoder(PieceEncoder):
         super().__init__()
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+        self._added: dict[str, int] = {}
+        if os.path.exists(description := path.removesuffix(".tiktoken") + ".json"):
+            with open(description, encoding="utf-8") as described:
+                self._added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
         self._encode = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def piece_starts(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return split_points(points, bounds)
+        inside, edges = np.zeros(len(points), bool), [bounds]
+        for token in self._added:
+            found = np.flatnonzero(points[: max(0, len(points) - len(token) + 1)] == ord(token[0]))
+            for k, letter in enumerate(token):
+                found = found[points[found + k] == ord(letter)]
+            found = found[np.searchsorted(bounds, found, "right") == np.searchsorted(bounds, found + len(token) - 1, "right")]
+            edges += [found, found + len(token)]
+            for k in range(1, len(token)):
+                inside[found + k] = True
+        starts = split_points(points, np.sort(np.concatenate(edges)))
+        return starts[~inside[starts]]
 
     def encode_pieces(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._encode(points[a:b].tobytes().decode("utf-32-le")) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        pieces = [points[a:b].tobytes().decode("utf-32-le") for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        ids = [[self._added[piece]] if piece in self._added else self._encode(piece) for piece in pieces]
         return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
 
 

@@ -8,11 +8,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loglens.llm import html_text, language, licenses, near_duplicates, packing, passages, quality, search, sentence_pieces, token_counts
+from loglens.llm import byte_tokens, html_text, language, licenses, near_duplicates, packing, passages, quality, search, sentence_pieces, token_counts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, signature string"
 
@@ -67,6 +68,14 @@ def test_length_table_answers_every_limit(docs, vocabulary):
         assert r.n_docs_longer == sum(n > r.n_tokens for n in lengths)
 
 
+def test_added_tokens_have_their_own_id(vocabulary):
+    end = "<|endoftext|>"
+    texts = [end, f"one {end} two", f"it{end}'s  {end}{end}\n", "<|endof", "text|>", f"<{end}>", "<|endoftext |>", "", f" {end}", "plain"]
+    found = [ids for _, run, sizes in byte_tokens.byte_encoder(vocabulary).runs(pa.array(texts)) for ids in np.split(run, np.cumsum(sizes)[:-1])]
+    assert [x.tolist() for x in found] == [byte_ids(t) for t in texts]
+    assert found[0].tolist() == [50256]
+
+
 def test_packing_places_every_token_once(docs, vocabulary):
     rows = packing.pack_documents(docs, vocabulary).collect()
     pieces, sequences = {}, {}
