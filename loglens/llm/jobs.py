@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import html_text, language, licenses, near_duplicates, packing, passages, quality, search, sentence_pieces, token_counts
+from loglens.llm import centroids, html_text, language, licenses, near_duplicates, packing, passages, quality, search, sentence_pieces, token_counts, toxicity, whitening
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -50,10 +50,13 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return language.identify(table(spark, tables, "documents"))
 
 
+def _vectors(spark: SparkSession, tables: str) -> DataFrame:
+    return table(spark, tables, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+
+
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
-    vectors = table(spark, tables, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
-    return search.top_k(vectors, F.col("id") % 20 == 0)
+    return search.top_k(_vectors(spark, tables), F.col("id") % 20 == 0)
 
 
 def sentence_piece_digests(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,3 +73,18 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too."""
     return passages.repeated_passages(table(spark, tables, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score and toxic passages of every document, a third of them held out from training."""
+    return toxicity.score_documents(table(spark, tables, "documents"), table(spark, tables, "labels"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster of every vector after ten rounds around eight centroids."""
+    return centroids.cluster_vectors(_vectors(spark, tables)).withColumnRenamed("id", "vec_id")
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector along the four leading directions of variance, scaled to variance 1."""
+    return whitening.whiten(_vectors(spark, tables)).withColumnRenamed("id", "vec_id")

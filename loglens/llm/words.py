@@ -65,11 +65,15 @@ class Run:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """A 64-bit hash of each word's bytes, the same in every process; `lower` folds A-Z first."""
+        return self.span_hashes(self.starts, [self.ends], lower)[0]
+
+    def span_hashes(self, starts: np.ndarray, ends: list[np.ndarray], lower: bool = False) -> list[np.ndarray]:
+        """Hashes of the bytes from each start to each of several ends."""
         up, down = _power_table(len(self.data) + 1)
         values = _BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(values[self.data] * up[: len(self.data)], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        return [mix((sums[end] - sums[starts]) * down[starts]) for end in ends]
 
     def word_counts(self) -> np.ndarray:
         return np.bincount(self.doc, minlength=self.n_docs)
