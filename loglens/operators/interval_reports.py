@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from loglens.functions.clock import interval_label as label_expr
 from loglens.functions.clock import epoch_micros, seconds_of_day
 from loglens.functions.lines import has_tag
-from loglens.operators.intervals import anchored_intervals, assign_intervals, counts_by_interval, fold_intervals, per_second
+from loglens.operators.intervals import anchored_intervals, assign_intervals, counts_by_interval, fold_intervals, interval_buckets, per_second
 from loglens.operators.logs import parsed_lines
+from loglens.operators.parse import line_is_valid, parse_logs
 from loglens.operators.ranking import number_rows
 from loglens.sources.delivered import LINE_KEY
 
@@ -27,7 +28,8 @@ def line_intervals(lines: DataFrame, minutes: int = 3, by: Sequence[str] = ()) -
     """
     keys = ["log_date", *[b for b in by if b != "log_date"]]
     rows = parsed_lines(lines, [*keys, "ts"])
-    return anchored_intervals(rows, keys, minutes).select(*LINE_KEY, *keys, "ts", "interval_start")
+    delivered = parse_logs(lines.where(line_is_valid("line")), assume_valid=True)
+    return anchored_intervals(rows, keys, minutes, times=delivered).select(*LINE_KEY, *keys, "ts", "interval_start")
 
 
 def errors_by_interval(
@@ -66,7 +68,7 @@ def anchored_level_distribution(lines: DataFrame, minutes: int = 3) -> DataFrame
         F.count(F.lit(1)).alias("n")
     )
     return (
-        assign_intervals(per_level, intervals, ["log_date"], minutes)
+        assign_intervals(per_level, interval_buckets(intervals, ["log_date"], minutes), ["log_date"], minutes)
         .groupBy("interval_start", "level")
         .agg(F.sum("n").cast("long").alias("n_messages"))
     )

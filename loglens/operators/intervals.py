@@ -22,6 +22,9 @@ rule. The plan here keeps every step bounded:
    than the width apart, so a bucket holds at most one anchor and a line's
    anchor sits in its own bucket or the one before: each interval is listed
    under those two buckets, and a range test picks the one covering the line.
+   The intervals are counted first: a few are broadcast, so lines stay where
+   they are; many are spread with the lines over salted keys, so that a busy
+   stretch of a day does not gather in one task.
 """
 
 from __future__ import annotations
@@ -32,6 +35,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.clock import seconds_of_day
+from loglens.session import staged
+
+#: Rows of the interval table up to which it is broadcast (a few dozen bytes each).
+BROADCAST_ROWS = 400_000
+#: Tasks over which the lines of one bucket are spread beyond that.
+SALTS = 16
 
 
 def _width(minutes: int) -> int:
@@ -131,18 +140,29 @@ def interval_buckets(intervals: DataFrame, keys: Sequence[str], minutes: int = 3
     )
 
 
-def assign_intervals(rows: DataFrame, intervals: DataFrame, keys: Sequence[str], minutes: int = 3, sec_col: str = "sec") -> DataFrame:
-    """Adds ``interval_start`` to rows carrying ``keys`` and a second of day ``sec_col``."""
+def assign_intervals(
+    rows: DataFrame, buckets: DataFrame, keys: Sequence[str], minutes: int = 3, sec_col: str = "sec", salts: int = 1
+) -> DataFrame:
+    """Adds ``interval_start`` to rows carrying ``keys`` and a second of day ``sec_col``.
+
+    ``buckets`` comes from :func:`interval_buckets`. With ``salts`` the rows of a bucket are dealt over
+    that many join keys, and its intervals repeated under each.
+    """
     width = _width(minutes)
     # A non-null key needs no inferred null filter, which would copy the whole
     # time expression into the scan's predicate.
     bucket = F.coalesce(F.floor(F.col(sec_col) / F.lit(width + 1)).cast("long"), F.lit(-1).cast("long"))
-    staged = rows.withColumn("_bucket", bucket)
-    cover = interval_buckets(intervals, keys, minutes).withColumnRenamed("interval_start", "_start_ts")
-    joined = staged.join(cover, on=[*keys, "_bucket"], how="inner").where(
+    cover = buckets.withColumnRenamed("interval_start", "_start_ts")
+    on = [*keys, "_bucket"]
+    placed = rows.withColumn("_bucket", bucket)
+    if salts > 1:
+        placed = placed.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int"))
+        cover = cover.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        on = [*on, "_salt"]
+    joined = placed.join(cover, on=on, how="inner").where(
         (F.col("start_sec") <= F.col(sec_col)) & (F.col(sec_col) <= F.col("start_sec") + F.lit(width))
     )
-    return joined.withColumnRenamed("_start_ts", "interval_start").drop("_bucket", "start_sec")
+    return joined.withColumnRenamed("_start_ts", "interval_start").drop("_bucket", "_salt", "start_sec")
 
 
 def anchored_intervals(
@@ -150,15 +170,23 @@ def anchored_intervals(
     keys: Sequence[str],
     minutes: int = 3,
     ts_col: str = "ts",
+    times: DataFrame | None = None,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Adds ``interval_start`` to every event (one row per event, order-free).
 
     ``events`` must have one row per distinct line; ``keys`` name the
-    sequence and must include its day.
+    sequence and must include its day. The intervals are written to the
+    working folder before the result is returned. They do not depend on
+    repeated lines, so ``times`` may give the same keys and times before
+    copies were collapsed, which saves a shuffle.
     """
-    intervals = fold_intervals(per_second(events, keys, ts_col=ts_col), keys, minutes)
-    staged = events.withColumn("_sec", F.coalesce(seconds_of_day(ts_col), F.lit(-1)))
-    return assign_intervals(staged, intervals, keys, minutes, sec_col="_sec").drop("_sec")
+    intervals = fold_intervals(per_second(events if times is None else times, keys, ts_col=ts_col), keys, minutes)
+    buckets = staged(interval_buckets(intervals, keys, minutes), "intervals")
+    rows = events.withColumn("_sec", F.coalesce(seconds_of_day(ts_col), F.lit(-1)))
+    if buckets.count() <= broadcast_rows:
+        return assign_intervals(rows, F.broadcast(buckets), keys, minutes, "_sec").drop("_sec")
+    return assign_intervals(rows, buckets, keys, minutes, "_sec", SALTS).drop("_sec")
 
 
 def counts_by_interval(

@@ -62,8 +62,13 @@ def parsed_lines(
 
 
 def parse_log_table(lines: DataFrame) -> DataFrame:
-    """Every distinct file line with its parse, valid or not."""
-    return parsed_lines(lines, PARSE_LOG_COLUMNS, valid_only=False)
+    """Every distinct file line with its parse, valid or not.
+
+    The raw line is part of the result, so copies are collapsed on it and each line is parsed once.
+    Reports that drop the line do the reverse: they shuffle only the few columns they derive from it.
+    """
+    raw = distinct_file_lines(lines.select(*LINE_KEY, "host", "log_date", "line"))
+    return parse_logs(raw).select(*PARSE_LOG_COLUMNS)
 
 
 def message_length(lines: DataFrame) -> DataFrame:

@@ -36,6 +36,13 @@ def test_matches_sequential_loop(spark, millis, minutes, parts):
     assert got == sequential(times, 60 * minutes)
 
 
+def test_many_intervals_are_joined_over_salted_keys(spark):
+    times = [DAY + dt.timedelta(seconds=29 * i) for i in range(2000)]
+    df = spark.createDataFrame([(i, dt.date(2024, 3, 1), t) for i, t in enumerate(times)], "line_no int, log_date date, ts timestamp_ntz")
+    got = anchored_intervals(df, ["log_date"], broadcast_rows=0).collect()
+    assert len(got) == len(times) and {r.ts: r.interval_start for r in got} == sequential(times, 180)
+
+
 def test_counts_sum_to_matches(spark):
     rows = [(i, dt.date(2024, 3, 1), DAY + dt.timedelta(seconds=37 * i), i % 3 == 0) for i in range(2000)]
     df = spark.createDataFrame(rows, "line_no int, log_date date, ts timestamp_ntz, hit boolean")
