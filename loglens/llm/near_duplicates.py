@@ -5,7 +5,8 @@ under each coordinate of their signature together with its value; two similar cl
 coordinates. With coordinates ordered from rare to frequent values, a pair with enough collisions meets
 already in a short prefix of both, so only prefixes are joined, and frequent values are mostly skipped.
 Candidates are confirmed on full sets. To stay linear in groups of many near copies, long posting lists
-are first linked to two of their members; only pairs that this leaves apart are compared afterwards.
+are first linked to two of their members; what this leaves apart meets under the shingles in which it
+differs from the most typical member.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ COORDINATES = 32
 COLLISIONS = 14
 #: Members of a posting list beyond which not all of its pairs are compared.
 CROWD = 64
+#: Tasks over which the members of one centre are dealt.
+SALTS = 16
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
 
@@ -145,9 +148,9 @@ def links_between_classes(docs: DataFrame, seen: DataFrame, width: int, percent:
 def _links_in_crowds(crowds: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Further links among classes in long posting lists, without comparing all members.
 
-    Each list is first linked to its most typical member and to one drawn by hash. Then members outside
-    the list's largest component are compared with those of other components. Shingles that no other
-    class in the lists has are lost for every intersection, which rules most of these pairs out.
+    Each list is first linked to its most typical member and to one drawn by hash. Members that this leaves
+    in different components are then compared by their differences from the typical one. Shingles that
+    no other class in the lists has are lost for every intersection, which rules some members out.
     """
     members = crowds.select("class").distinct()
     shingled = sets.join(members, F.col("doc_id") == F.col("class"), "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
@@ -158,15 +161,51 @@ def _links_in_crowds(crowds: DataFrame, links: DataFrame, sets: DataFrame, perce
 
     member = F.struct("class", "n", "most", "sketch")
     typical, drawn = F.struct(F.col("most") / F.col("n"), -F.col("class")), F.struct(F.xxhash64("class", "element"), "class")
-    centres = posts.groupBy("element").agg(F.array(F.max_by(member, typical), F.max_by(member, drawn)).alias("centres"))
-    centres = centres.select("element", F.explode("centres").alias("c")).select("element", "c.*")
+    chosen = stage(posts.groupBy("element").agg(F.max_by(member, typical).alias("typical"), F.max_by(member, drawn).alias("drawn")), "centres")
+    centres = chosen.select("element", F.explode(F.array("typical", "drawn")).alias("c")).select("element", "c.*")
     first = stage(_confirmed(_meeting(posts, centres, (F.col("x.class") != F.col("y.class")) & possible), sets, percent), "crowd-links")
 
     components = connected_components(links.union(first)).withColumnRenamed("node", "class")
-    labelled = stage(posts.join(components, "class", "left").withColumn("component", F.coalesce("component", "class")), "labelled")
-    largest = labelled.groupBy("element", "component").count().groupBy("element").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n_components")).where("n_components > 1")
-    apart = labelled.join(largest, "element")
-    return first.union(_confirmed(_meeting(apart.where("component <> largest"), apart, (F.col("x.component") != F.col("y.component")) & possible), sets, percent))
+    labelled = stage(posts.select("element", "class").join(components, "class", "left").withColumn("component", F.coalesce("component", "class")), "labelled")
+    split = labelled.groupBy("element").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    apart = labelled.join(split, "element", "left_semi").join(chosen.select("element", F.col("typical.class").alias("centre")), "element")
+    pairs = _pairs_by_difference(apart.select("centre", "class", "component").distinct(), sets, percent)
+    return first.union(_confirmed(stage(pairs, "apart"), sets, percent))
+
+
+def _pairs_by_difference(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of similar classes in different components of one centre's members, with some that are not similar.
+
+    members: centre, class, component. Two sets that are similar differ in at most the share `slack` of their
+    sizes' sum. A class that is not similar to the centre differs from it by more, so that any class similar to
+    it has part of that difference too, and at least about half of its own. Such pairs therefore meet under
+    the rare ones of the shingles in which they differ from the centre, however alike the whole group is.
+    """
+    slack = (100 - percent) / (100 + percent)
+    salt = F.pmod(F.xxhash64("class"), F.lit(SALTS))
+    own = members.join(sets.toDF("class", "own"), "class").withColumn("salt", salt)
+    base = sets.toDF("centre", "base").join(members.select("centre").distinct(), "centre").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    differing = F.concat(F.array_except("own", "base"), F.array_except("base", "own"))
+    size = [F.size("own").alias("n"), F.size("base").alias("n_base")]
+    changed = stage(own.join(base, ["centre", "salt"]).select("centre", "class", "component", *size, differing.alias("changes")), "changes")
+
+    known = ["centre", "class", "component", "n", "n_base", "n_changes"]
+    posted = changed.select(*known[:-1], F.size("changes").alias("n_changes"), F.explode("changes").alias("change"))
+    frequent = posted.groupBy("centre", "change").agg(F.count("*").alias("df")).where("df > 1")
+    shared = posted.join(frequent, ["centre", "change"]).groupBy(*known).agg(F.sort_array(F.collect_list(F.struct("df", "change"))).change.alias("shared"))
+    shared = stage(shared, "shared-changes")
+
+    def posts(least_common: Column) -> DataFrame:
+        least = F.greatest(F.lit(1), F.ceil(least_common / 2 - 1e-6)).cast("int")
+        return shared.where(F.size("shared") >= least).select(*known, F.explode(F.slice("shared", F.lit(1), F.size("shared") - least + 1)).alias("change"))
+
+    beyond = F.col("n_changes") - slack * (F.col("n") + F.col("n_base"))
+    x = posts(beyond).where(beyond > 1e-6).alias("x")
+    y = posts(F.col("n_changes") - slack * (F.col("n") - F.col("n_base"))).alias("y")
+    near = F.abs(F.col("x.n_changes") - F.col("y.n_changes")) <= slack * (F.col("x.n") + F.col("y.n")) + 1e-6
+    same = (F.col("x.centre") == F.col("y.centre")) & (F.col("x.change") == F.col("y.change"))
+    met = x.join(y, same & (F.col("x.component") != F.col("y.component")) & near)
+    return met.select(F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 2, percent: int = 80) -> DataFrame:
