@@ -168,18 +168,22 @@ def _links_in_crowds(crowds: DataFrame, links: DataFrame, sets: DataFrame, perce
     components = connected_components(links.union(first)).withColumnRenamed("node", "class")
     labelled = stage(posts.select("element", "class").join(components, "class", "left").withColumn("component", F.coalesce("component", "class")), "labelled")
     split = labelled.groupBy("element").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    apart = labelled.join(split, "element", "left_semi").join(chosen.select("element", F.col("typical.class").alias("centre")), "element")
+    # lists whose typical members are in one component share a centre
+    typicals = labelled.join(chosen.join(split, "element", "left_semi").select("element", "typical"), "element").where("class = typical.class")
+    centre = typicals.groupBy("component").agg(F.max_by("class", F.struct(F.col("typical.most") / F.col("typical.n"), -F.col("class"))).alias("centre"))
+    apart = labelled.join(typicals.select("element", "component").join(centre, "component").select("element", "centre"), "element")
     pairs = _pairs_by_difference(apart.select("centre", "class", "component").distinct(), sets, percent)
     return first.union(_confirmed(stage(pairs, "apart"), sets, percent))
 
 
 def _pairs_by_difference(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of similar classes in different components of one centre's members, with some that are not similar.
+    """Pairs that connect all similar classes in different components of one centre's members, with some that are not similar.
 
     members: centre, class, component. Two sets that are similar differ in at most the share `slack` of their
-    sizes' sum. A class that is not similar to the centre differs from it by more, so that any class similar to
-    it has part of that difference too, and at least about half of its own. Such pairs therefore meet under
-    the rare ones of the shingles in which they differ from the centre, however alike the whole group is.
+    sizes' sum. Classes that are similar to the centre are paired with it. Another class differs from it by more, so
+    that any class similar to it has part of that difference too, and at least about half of its own. Such
+    pairs therefore meet under the rare ones of the shingles in which they differ from the centre, however
+    alike the whole group is; where they first meet, enough of both differences must still follow.
     """
     slack = (100 - percent) / (100 + percent)
     salt = F.pmod(F.xxhash64("class"), F.lit(SALTS))
@@ -195,17 +199,21 @@ def _pairs_by_difference(members: DataFrame, sets: DataFrame, percent: int) -> D
     shared = posted.join(frequent, ["centre", "change"]).groupBy(*known).agg(F.sort_array(F.collect_list(F.struct("df", "change"))).change.alias("shared"))
     shared = stage(shared, "shared-changes")
 
+    beyond = F.col("n_changes") - slack * (F.col("n") + F.col("n_base"))
+
     def posts(least_common: Column) -> DataFrame:
         least = F.greatest(F.lit(1), F.ceil(least_common / 2 - 1e-6)).cast("int")
-        return shared.where(F.size("shared") >= least).select(*known, F.explode(F.slice("shared", F.lit(1), F.size("shared") - least + 1)).alias("change"))
+        prefix = F.posexplode(F.slice("shared", F.lit(1), F.size("shared") - least + 1)).alias("at", "change")
+        return shared.where(F.size("shared") >= least).select(*known, F.size("shared").alias("n_shared"), prefix).withColumn("left", F.col("n_shared") - F.col("at"))
 
-    beyond = F.col("n_changes") - slack * (F.col("n") + F.col("n_base"))
     x = posts(beyond).where(beyond > 1e-6).alias("x")
     y = posts(F.col("n_changes") - slack * (F.col("n") - F.col("n_base"))).alias("y")
-    near = F.abs(F.col("x.n_changes") - F.col("y.n_changes")) <= slack * (F.col("x.n") + F.col("y.n")) + 1e-6
+    needed = (F.col("x.n_changes") + F.col("y.n_changes") - slack * (F.col("x.n") + F.col("y.n"))) / 2 - 1e-6
     same = (F.col("x.centre") == F.col("y.centre")) & (F.col("x.change") == F.col("y.change"))
-    met = x.join(y, same & (F.col("x.component") != F.col("y.component")) & near)
-    return met.select(F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b")).distinct()
+    met = x.join(y, same & (F.col("x.component") != F.col("y.component")) & (F.least("x.left", "y.left") >= needed))
+    pairs = met.select(F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b"))
+    central = changed.withColumn("n_changes", F.size("changes")).where((beyond <= 1e-6) & (F.col("class") != F.col("centre")))
+    return pairs.union(central.select(F.greatest("class", "centre"), F.least("class", "centre"))).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 2, percent: int = 80) -> DataFrame:
