@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import interval_reports, logs, sessions, tags, traces
+from loglens.operators import failures, interval_reports, logs, sessions, summaries, tags, traces
 from loglens.plans.tables import load
+from loglens.session import staged
 from loglens.sources import delivered
 
 
@@ -245,3 +246,22 @@ def daily_arrival_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stack_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traces.stack_traces(_lines(spark, tables_dir))
+
+
+# Reports over errors of several instances and over ranges of days.
+
+
+def upstream_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each worker error with the latest generator error before it."""
+    workers = delivered.with_line_fields(load(spark, tables_dir, "worker_lines"))
+    return failures.upstream_errors(workers, _lines(spark, tables_dir))
+
+
+def joint_error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of instances whose bursts of errors overlap in time."""
+    return failures.joint_error_bursts(staged(failures.error_bursts(_all_lines(spark, tables_dir)), "bursts"))
+
+
+def message_summary_by_day_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct messages and message lengths of the last 1, 7 and 30 days before each day, from stored daily summaries."""
+    return summaries.summaries_by_range(staged(summaries.summarize_days(_all_lines(spark, tables_dir)), "day-summaries"))

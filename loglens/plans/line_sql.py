@@ -511,3 +511,38 @@ FROM runs r JOIN marked h ON h.source_file = r.source_file AND h.line_no = r.sta
 LEFT JOIN valid_logs b ON b.source_file = r.source_file AND b.line_no = r.start - 2
 WHERE NOT h.is_valid AND h.line <> ''""",
 )
+
+_ERRORS = (
+    _ALL_LOGS
+    + """,
+errors AS (
+    SELECT *, source_file IN (SELECT source_file FROM worker_lines) AS of_worker FROM valid_logs WHERE level = 'ERROR'
+)"""
+)
+
+UPSTREAM_ERRORS_SQL = _with(
+    _ERRORS
+    + """,
+sources AS (
+    SELECT source_file, line_no, host, ts FROM errors WHERE NOT of_worker
+    QUALIFY row_number() OVER (PARTITION BY ts ORDER BY source_file, line_no) = 1
+)""",
+    """SELECT w.source_file, w.line_no, w.host, w.ts, u.source_file AS upstream_file, u.line_no AS upstream_line_no,
+       u.host AS upstream_host, u.ts AS upstream_ts, date_diff('millisecond', u.ts, w.ts) AS gap_ms
+FROM (SELECT * FROM errors WHERE of_worker) w ASOF LEFT JOIN sources u ON w.ts >= u.ts""",
+)
+
+JOINT_ERROR_BURSTS_SQL = _with(
+    _ERRORS
+    + """,
+marked AS (
+    SELECT host, ts, coalesce(ts > lag(ts) OVER (PARTITION BY host ORDER BY ts) + INTERVAL 3 MINUTE, true) AS opens
+    FROM errors
+),
+runs AS (SELECT host, ts, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY host ORDER BY ts) AS run FROM marked),
+bursts AS (SELECT host, min(ts) AS a, max(ts) AS b FROM runs GROUP BY host, run HAVING count(*) >= 5)""",
+    """SELECT x.host AS host_a, y.host AS host_b, count(*) AS n_overlaps,
+       CAST(sum(date_diff('millisecond', greatest(x.a, y.a), least(x.b, y.b))) AS BIGINT) AS overlap_ms,
+       min(greatest(x.a, y.a)) AS first_at
+FROM bursts x JOIN bursts y ON x.host < y.host AND x.a <= y.b AND y.a <= x.b GROUP BY ALL""",
+)

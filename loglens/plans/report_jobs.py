@@ -95,6 +95,13 @@ def write_daily_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.read_daily_logs(spark, out)
 
 
+def write_daily_logs_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rendered events written as several time-ordered files per large day, read back with their positions."""
+    rendered = ev.format_log_lines(load(spark, tables_dir, "app_events"), layout="long", keep_ts=True)
+    out = text.write_split_daily_logs(rendered, new_run_dir(spark, "split-daily-logs"))
+    return text.read_split_daily_logs(spark, out)
+
+
 def parse_roundtrip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.parse_roundtrip_check(load(spark, tables_dir, "app_events"))
 

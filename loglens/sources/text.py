@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.lines import log_date_from_path
 from loglens.operators.ranking import number_rows
-from loglens.session import exists, list_files, touch
+from loglens.session import exists, list_files, staged, touch
 
 
 def read_log_files(spark: SparkSession, paths: str | Sequence[str], default_date: str = "1970-01-01") -> DataFrame:
@@ -76,8 +76,8 @@ def write_report(
     if num_files is None:
         out = df.select(text.alias("value")).coalesce(1)
     else:
-        staged = df.select(key_col.alias("_key"), text.alias("value"))
-        out = staged.repartition(num_files, "_key").sortWithinPartitions("_key").select("value")
+        keyed = df.select(key_col.alias("_key"), text.alias("value"))
+        out = keyed.repartition(num_files, "_key").sortWithinPartitions("_key").select("value")
     out.write.mode("errorifexists").text(target)
     if num_files is not None:
         parts = [f for f in list_files(spark, target) if f.startswith("part-")]
@@ -106,12 +106,12 @@ def write_daily_logs(
     """
     spark = lines.sparkSession
     _check_absent(spark, out_dir)
-    staged = lines.select("log_date", *order, "value")
+    rows = lines.select("log_date", *order, "value")
     if files_per_day <= 1:
-        spread = staged.repartitionByRange("log_date")
+        spread = rows.repartitionByRange("log_date")
     else:
-        days = staged.select("log_date").distinct().count()
-        spread = staged.repartitionByRange(max(1, days * files_per_day), "log_date", *order)
+        days = rows.select("log_date").distinct().count()
+        spread = rows.repartitionByRange(max(1, days * files_per_day), "log_date", *order)
     (
         spread.sortWithinPartitions("log_date", *order)
         .select("log_date", "value")
@@ -128,6 +128,54 @@ def read_daily_logs(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.select(F.col("log_date").cast("date"), F.col("line_no").cast("int"), "value")
 
 
+def write_split_daily_logs(
+    lines: DataFrame, out_dir: str, order: Sequence[str] = ("ts", "event_id"), max_lines: int = 1_000_000
+) -> str:
+    """Writes the daily archive with a large day spread over several files, in ``order`` by file name.
+
+    Lines are numbered within their day by a distributed sort. A day of 1,000 lines or more is cut into at
+    least four files of equal length, and no file holds more than ``max_lines``; each file is written by
+    its own task. A CR or LF inside a line becomes a space. Fails if ``out_dir`` exists.
+    """
+    spark = lines.sparkSession
+    _check_absent(spark, out_dir)
+    text = F.translate("value", "\r\n", "  ").alias("value")
+    numbered = number_rows(lines.select("log_date", *order, text), list(order), "_no", by=["log_date"])
+    numbered = staged(numbered.select("log_date", "_no", "value"), "numbered-lines")
+
+    # one row per day
+    least = F.when(F.col("_n") >= 1000, 4).otherwise(1)
+    days = numbered.groupBy("log_date").agg(F.count(F.lit(1)).alias("_n"))
+    days = days.withColumn("_files", F.greatest(least, F.ceil(F.col("_n") / max_lines)))
+    before = Window.orderBy("log_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = staged(days.withColumn("_first", F.coalesce(F.sum("_files").over(before), F.lit(0))), "daily-files")
+    n_files = days.agg(F.sum("_files")).first()[0] or 1
+    if n_files > 100_000:
+        raise ValueError("file names keep their order up to 100,000 files; write fewer days at once or raise max_lines")
+    own_file = F.col("_first") + F.floor((F.col("_no") - 1) * F.col("_files") / F.col("_n"))
+    placed = numbered.join(days, "log_date").select("log_date", "_no", "value", own_file.cast("int").alias("_file"))
+    (
+        placed.repartitionById(int(n_files), "_file")
+        .sortWithinPartitions("log_date", "_no")
+        .select("log_date", "value")
+        .write.mode("errorifexists")
+        .partitionBy("log_date")
+        .text(out_dir)
+    )
+    return out_dir
+
+
+def read_split_daily_logs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """A split archive read back: ``log_date``, ``day_line_no`` and ``file_no`` within the day, ``value``."""
+    rows = read_text_with_line_numbers(spark, out_dir).select(F.col("log_date").cast("date"), "source_file", "line_no", "value")
+    files = rows.groupBy("log_date", "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    by_name = Window.partitionBy("log_date").orderBy("source_file")
+    earlier = F.coalesce(F.sum("_n").over(by_name.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    files = files.select("log_date", "source_file", F.row_number().over(by_name).alias("file_no"), earlier.alias("_before"))
+    placed = rows.join(files, ["log_date", "source_file"])
+    return placed.select("log_date", (F.col("_before") + F.col("line_no")).alias("day_line_no"), "file_no", "value")
+
+
 def write_text_by_day(lines: DataFrame, out_dir: str) -> str:
     """Writes ``value`` lines into one folder per ``log_date`` (files split freely). Fails if it exists."""
     spark = lines.sparkSession
