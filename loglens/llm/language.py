@@ -97,13 +97,17 @@ def fit(bits: np.ndarray, langs: np.ndarray, landmarks: int = 256, ridge: float
     languages = sorted(set(langs.tolist()))
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
-    rows = bits.astype(np.float64)
-    rows /= np.sqrt(np.maximum(1, rows.sum(1, keepdims=True)))
-    turn = np.zeros(len(rows), np.int64)
+    turn = np.zeros(len(bits), np.int64)
     for name in languages:
         turn[langs == name] = np.arange((langs == name).sum())
-    chosen = rows[np.argsort(turn, kind="stable")[:landmarks]]
-    across, within = rows @ chosen.T, chosen @ chosen.T
+
+    def scaled(part: np.ndarray) -> np.ndarray:
+        return part / np.sqrt(np.maximum(1, part.sum(1, keepdims=True, dtype=np.float64)))
+
+    chosen = scaled(bits[np.argsort(turn, kind="stable")[:landmarks]])
+    # block by block, as all presence vectors as floating-point numbers would take eight times their memory
+    across = np.concatenate([scaled(bits[at : at + BATCH]) @ chosen.T for at in range(0, len(bits), BATCH)])
+    within = chosen @ chosen.T
     targets = np.where(langs[:, None] == np.array(languages)[None, :], 1.0, -1.0)
     balance = 1 / np.array([(langs == name).sum() for name in langs])[:, None]
     system = across.T @ (across * balance) + ridge * within + 1e-9 * np.eye(len(chosen))
