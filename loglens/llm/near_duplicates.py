@@ -193,13 +193,14 @@ def _pairs_by_difference(members: DataFrame, sets: DataFrame, percent: int) -> D
     size = [F.size("own").alias("n"), F.size("base").alias("n_base")]
     changed = stage(own.join(base, ["centre", "salt"]).select("centre", "class", "component", *size, differing.alias("changes")), "changes")
 
+    beyond = F.col("n_changes") - slack * (F.col("n") + F.col("n_base"))
     known = ["centre", "class", "component", "n", "n_base", "n_changes"]
     posted = changed.select(*known[:-1], F.size("changes").alias("n_changes"), F.explode("changes").alias("change"))
-    frequent = posted.groupBy("centre", "change").agg(F.count("*").alias("df")).where("df > 1")
+    # one class of each pair is beyond reach of the centre, so only changes that such a class has can be shared
+    frequent = posted.groupBy("centre", "change").agg(F.count("*").alias("df"), F.max(beyond > 1e-6).alias("outside")).where("df > 1 and outside").drop("outside")
     shared = posted.join(frequent, ["centre", "change"]).groupBy(*known).agg(F.sort_array(F.collect_list(F.struct("df", "change"))).change.alias("shared"))
     shared = stage(shared, "shared-changes")
 
-    beyond = F.col("n_changes") - slack * (F.col("n") + F.col("n_base"))
 
     def posts(least_common: Column) -> DataFrame:
         least = F.greatest(F.lit(1), F.ceil(least_common / 2 - 1e-6)).cast("int")
