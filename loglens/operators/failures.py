@@ -7,12 +7,15 @@ or between those few rows.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.clock import epoch_micros, millis_between
+from loglens.functions.clock import clock_window_start, epoch_micros, millis_between
 from loglens.functions.lines import has_tag
-from loglens.operators.logs import parsed_lines
+from loglens.operators.logs import VARIABLE_TOKEN, parsed_lines
+from loglens.operators.sessions import BANNER, BLOCK_LINES
 from loglens.sources.delivered import LINE_KEY
 
 
@@ -90,3 +93,72 @@ def joint_error_bursts(bursts: DataFrame) -> DataFrame:
         F.sum(millis_between(F.least("last_ts_a", "last_ts_b"), "_from")).alias("overlap_ms"),
         F.min("_from").alias("first_at"),
     )
+
+
+def error_precursors(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Pairs of consecutive message templates that an ERROR line has followed, and how often.
+
+    Pairs don't reach across sessions or files; unparsable lines are skipped. Lines are ordered within
+    blocks of line numbers; only the first and last two of each block are ordered per file, which gives
+    a block's first lines their predecessors.
+    """
+    opens = F.coalesce(F.col("message") == BANNER, F.lit(False))
+    template = F.regexp_replace("message", VARIABLE_TOKEN, "<*>")
+    rows = parsed_lines(lines, [(F.col("level") == "ERROR").alias("_is_error"), F.struct(template.alias("template"), opens.alias("opens")).alias("_line")])
+    rows = rows.withColumn("_block", F.floor(F.col("line_no") / block_lines))
+
+    def with_lead(rows: DataFrame, in_order: Window) -> DataFrame:
+        return rows.withColumn("_first", F.lag("_line", 2).over(in_order)).withColumn("_second", F.lag("_line", 1).over(in_order))
+
+    block = Window.partitionBy("source_file", "_block").orderBy("line_no")
+    placed = with_lead(rows, block).withColumn("_ends", F.lead("line_no", 2).over(block).isNull())
+    edges = placed.where("_first is null or _ends").withColumn("_starts", F.col("_first").isNull())
+    completed = with_lead(edges, Window.partitionBy("source_file").orderBy("line_no")).where("_starts")
+    leads = placed.where("_first is not null").select("_first", "_second", "_line", "_is_error").unionByName(
+        completed.where("_first is not null").select("_first", "_second", "_line", "_is_error")
+    )
+    leads = leads.where("not _second.opens and not _line.opens")
+    counts = leads.groupBy(F.col("_first.template").alias("first_template"), F.col("_second.template").alias("second_template")).agg(
+        F.count(F.lit(1)).alias("n_followed"), F.count_if("_is_error").alias("n_errors")
+    )
+    return counts.where("n_errors > 0").withColumn("error_share", F.col("n_errors") / F.col("n_followed"))
+
+
+def _segment_starts(n: np.ndarray, k: np.ndarray, penalty: float) -> list[int]:
+    """Starts of the segments that describe k errors among n lines per hour at the least total cost."""
+    lines, errors = (np.concatenate([[0], np.cumsum(x)]).astype(float) for x in (n, k))
+    cost, pieces, start = np.zeros(len(lines)), np.zeros(len(lines), int), np.zeros(len(lines), int)
+    for end in range(1, len(lines)):
+        total, hits = lines[end] - lines[:end], errors[end] - errors[:end]
+        misses = total - hits
+        own = -hits * np.log(np.maximum(hits, 1) / total) - misses * np.log(np.maximum(misses, 1) / total)
+        sums = cost[:end] + own + penalty
+        near = np.flatnonzero(sums < sums.min() + 1e-9)
+        best = near[np.argmin(pieces[near])]
+        cost[end], pieces[end], start[end] = sums[best], pieces[best] + 1, best
+    found, at = [], len(n)
+    while at:
+        at = start[at]
+        found.append(int(at))
+    return found[::-1]
+
+
+def error_rate_shifts(lines: DataFrame, penalty: float = 10.0) -> DataFrame:
+    """Per host, the stretches of hours between which its share of ERROR lines changed.
+
+    The hours with lines are cut where that describes the errors best: a stretch costs its negative
+    log-likelihood at its own rate plus ``penalty``, so a higher penalty reports fewer changes. Of equal
+    cuts the one with fewest stretches is taken, then the one whose last stretch starts earliest. Lines
+    are counted per hour first; one host's hours (8,760 a year) are cut in one task.
+    """
+    hour = clock_window_start("ts", 60).alias("hour")
+    hours = parsed_lines(lines, ["host", "ts", "level"]).groupBy("host", hour).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("level") == "ERROR").alias("k"))
+
+    def cut(hours: pd.DataFrame) -> pd.DataFrame:
+        hours = hours.sort_values("hour", ignore_index=True)
+        starts = _segment_starts(hours["n"].to_numpy(), hours["k"].to_numpy(), penalty)
+        segment = np.searchsorted(starts, np.arange(len(hours)), "right")
+        return hours.groupby(segment).agg(host=("host", "first"), start_hour=("hour", "first"), end_hour=("hour", "last"), n_lines=("n", "sum"), n_errors=("k", "sum"))
+
+    schema = "host string, start_hour timestamp_ntz, end_hour timestamp_ntz, n_lines long, n_errors long"
+    return hours.groupBy("host").applyInPandas(cut, schema).withColumn("error_rate", F.col("n_errors") / F.col("n_lines"))

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import failures, interval_reports, logs, sessions, summaries, tags, traces
+from loglens.operators import failures, interval_reports, logs, message_index, sessions, summaries, tags, templates, traces
 from loglens.plans.tables import load
-from loglens.session import staged
+from loglens.session import new_run_dir, staged
 from loglens.sources import delivered
 
 
@@ -265,3 +265,32 @@ def joint_error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_summary_by_day_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages and message lengths of the last 1, 7 and 30 days before each day, from stored daily summaries."""
     return summaries.summaries_by_range(staged(summaries.summarize_days(_all_lines(spark, tables_dir)), "day-summaries"))
+
+
+def error_precursors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of consecutive messages after which an error came, with how often it did."""
+    return failures.error_precursors(_all_lines(spark, tables_dir))
+
+
+def error_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hours at which each instance's error rate changed."""
+    return failures.error_rate_shifts(_all_lines(spark, tables_dir))
+
+
+def learned_message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages by template, with names and other changing words found from the messages themselves."""
+    return templates.learned_message_templates(_all_lines(spark, tables_dir))
+
+
+SEARCHES = ("connection refused", "Segment MISMATCH", "lease orders", "eu-west", "状態")
+
+
+def message_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that hold the words of each search, answered from an index.
+
+    The generators' lines are indexed first; the workers' lines then arrive and are added to it.
+    """
+    index = new_run_dir(spark, "message-index")
+    for table in ("log_lines", "worker_lines"):
+        message_index.add_lines(index, delivered.with_line_fields(load(spark, tables_dir, table)))
+    return message_index.search(spark, index, SEARCHES)

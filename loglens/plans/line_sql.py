@@ -546,3 +546,34 @@ bursts AS (SELECT host, min(ts) AS a, max(ts) AS b FROM runs GROUP BY host, run
        min(greatest(x.a, y.a)) AS first_at
 FROM bursts x JOIN bursts y ON x.host < y.host AND x.a <= y.b AND y.a <= x.b GROUP BY ALL""",
 )
+
+ERROR_PRECURSORS_SQL = _with(
+    _SESSIONS.replace("{rows}", "valid_logs")
+    + r""",
+shaped AS (
+    SELECT *, regexp_replace(message, '[^ \t\n\x0B\f\r]*[0-9][^ \t\n\x0B\f\r]*', '<*>', 'g') AS template FROM numbered
+),
+leads AS (
+    SELECT level, lag(template, 2) OVER s AS first_template, lag(template, 1) OVER s AS second_template, row_number() OVER s AS place
+    FROM shaped WINDOW s AS (PARTITION BY source_file, session_no ORDER BY line_no)
+)""",
+    """SELECT first_template, second_template, count(*) AS n_followed, count(*) FILTER (level = 'ERROR') AS n_errors,
+       count(*) FILTER (level = 'ERROR') / count(*) AS error_share
+FROM leads WHERE place > 2 GROUP BY ALL HAVING count(*) FILTER (level = 'ERROR') > 0""",
+)
+
+MESSAGE_SEARCH_SQL = _with(
+    _ALL_LOGS
+    + r""",
+searches(search, words) AS (
+    VALUES ('connection refused', ['connection', 'refused']), ('Segment MISMATCH', ['segment', 'mismatch']),
+           ('lease orders', ['lease', 'orders']), ('eu-west', ['eu', 'west']), ('状態', ['状態'])
+),
+worded AS (
+    SELECT *, regexp_split_to_array(translate(message, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                    '[\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS held
+    FROM valid_logs
+)""",
+    """SELECT search, source_file, line_no, host, ts, level, message
+FROM worded JOIN searches ON list_has_all(held, words)""",
+)
