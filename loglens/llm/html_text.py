@@ -30,21 +30,26 @@ _CONTAINERS = set("html body main article section div td center".split())
 _BLOCKS = _CONTAINERS | set("address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr legend li menu nav ol p pre search summary table tbody tfoot th thead tr ul".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = set("nav footer aside form button dialog menu search input label".split())
-#: Words in a class, id or role that mark page furniture.
-_FURNITURE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adv|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|aside|footer|foot|cookies?|consent|gdpr|"
-    r"notices?|notification|alert|popup|modal|overlay|newsletter|subscri\w+|signup|login|search|form|share|sharing|social|related|recommend\w*|"
-    r"comments?|commentlist|replies|reply|respond|disqus|discussion|widget|toolbar|pagination|pager|complementary|contentinfo|navigation)(?:$|[\s_-])",
-    re.I,
+#: Words in a class, id or role that mark page furniture wherever they stand in a name.
+_FURNITURE_WORDS = (
+    r"ads?|adv|advert\w*|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|aside|footer|cookies?|consent|gdpr|popup|modal|overlay|"
+    r"newsletter|subscri\w+|signup|login|comments?|commentlist|respond|disqus|widget|toolbar|pagination|pager|complementary|contentinfo|navigation"
 )
-_HEADER_WORDS = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
+#: Words that may also name an article's subject (side-effects, share-prices): they count at the end of a name or before a layout word.
+_EVERYDAY_WORDS = r"banner|side|foot|notices?|notification|alert|search|form|share|sharing|social|related|recommend\w*|replies|reply|discussion"
+_LAYOUT_WORDS = r"area|articles|bar|block|box|buttons?|col|column|container|content|field|icons|inner|items|left|links?|list|media|message|panel|posts|right|rail|section|stories|thread|tools|top|wrap|wrapper|\d+"
+_FURNITURE_NAME = re.compile(
+    rf"(?:^|[\s_-])(?:(?:{_FURNITURE_WORDS})(?:$|[\s_-])|(?:{_EVERYDAY_WORDS})(?:[_-]+(?:{_LAYOUT_WORDS}))*(?:$|\s))", re.I
+)
+#: Names of a site's header; that of a post or story belongs to the article.
+_HEADER_NAME = re.compile(r"(?<!post[_-])(?<!entry[_-])(?<!story[_-])(?<!article[_-])(?:(?<=[\s_-])|^)(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
 
 
 class _Element:
-    __slots__ = ("tag", "path", "parent", "container", "dropped", "head", "own", "text", "links")
+    __slots__ = ("tag", "path", "parent", "container", "dropped", "own", "text", "links")
 
-    def __init__(self, tag: str, path: str, parent: _Element | None, dropped: bool, head: bool):
-        self.tag, self.path, self.parent, self.dropped, self.head = tag, path, parent, dropped, head
+    def __init__(self, tag: str, path: str, parent: _Element | None, dropped: bool):
+        self.tag, self.path, self.parent, self.dropped = tag, path, parent, dropped
         self.container = self if tag in _CONTAINERS or parent is None else parent.container
         self.own = self.text = self.links = 0
 
@@ -54,23 +59,22 @@ def _open(tag: str, rest: str, parent: _Element) -> _Element:
     named = " ".join(found.get(x, "") for x in ("class", "id", "role"))
     structural = tag in ("html", "body", "main", "article")
     dropped = parent.dropped or tag in _FURNITURE or "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
-    dropped = dropped or bool(named and (not structural or parent.tag == "article" or parent.dropped) and _FURNITURE_WORDS.search(named))
-    head = parent.head or tag == "header" or bool(named and not structural and _HEADER_WORDS.search(named))
-    inside = parent
-    while head and not dropped and inside.tag not in ("article", "main") and inside.parent:
-        inside = inside.parent
-    if head and inside.tag not in ("article", "main"):
-        dropped = True
+    dropped = dropped or bool(named and tag not in _HEADINGS and (not structural or parent.tag == "article" or parent.dropped) and _FURNITURE_NAME.search(named))
+    if not dropped and (tag == "header" or named and not structural and tag not in _HEADINGS and _HEADER_NAME.search(named)):
+        inside = parent
+        while inside.parent and inside.tag not in ("article", "main"):
+            inside = inside.parent
+        dropped = not inside.parent
     path = parent.path
     if tag in _CONTAINERS:
         kind = re.sub(r"\d+", "#", found.get("class", "").split()[0]) if found.get("class", "").split() else ""
         path = f"{path}/{tag}.{kind}" if kind else f"{path}/{tag}"
-    return _Element(tag, path, parent, dropped, head)
+    return _Element(tag, path, parent, dropped)
 
 
 def read_blocks(page: str) -> tuple[list[tuple[str, _Element]], list[_Element]]:
     """Blocks of visible text with the element that holds each, and all containers, in page order."""
-    here = _Element("", "", None, False, False)
+    here = _Element("", "", None, False)
     containers, blocks, parts, at, links = [here], [], [], 0, 0
 
     def finish() -> None:
@@ -81,11 +85,11 @@ def read_blocks(page: str) -> tuple[list[tuple[str, _Element]], list[_Element]]:
             if text:
                 blocks.append((text, here))
                 if not here.dropped:
-                    here.container.own += max(0, len(text) - 2 * links)
+                    here.container.own += len(text) if here.tag == "h1" else max(0, len(text) - 2 * links)
         links = 0
 
     for found in _MARKUP.finditer(page):
-        if found.start() > at and not (here.head and not any_heading(here)):
+        if found.start() > at:
             parts.append(page[at : found.start()])
             links += found.start() - at if here.tag == "a" else 0
         at = found.end()
@@ -115,13 +119,6 @@ def read_blocks(page: str) -> tuple[list[tuple[str, _Element]], list[_Element]]:
     return blocks, containers
 
 
-def any_heading(element: _Element) -> bool:
-    """Whether an element lies in a heading."""
-    while element.parent and element.tag not in _BLOCKS:
-        element = element.parent
-    return element.tag in _HEADINGS
-
-
 def crosses_block(inner: _Element, outer: _Element) -> bool:
     """Whether a block lies between an element and its ancestor."""
     while inner is not outer:
@@ -131,36 +128,47 @@ def crosses_block(inner: _Element, outer: _Element) -> bool:
     return False
 
 
-def best_container(containers: list[_Element]) -> _Element:
-    """The container with most running text of its own, widened to its article or to text beside it."""
+def best_container(containers: list[_Element]) -> tuple[_Element, _Element]:
+    """The container of the page's article, and the core that it was widened from.
+
+    The core holds most running text of its own, or is the article element around that. Without such an
+    element it is widened as long as a container around it has running text beside it.
+    """
     for c in reversed(containers):
         c.text += c.own
         if c.parent:
             c.parent.container.text += c.text
-    best = max(containers, key=lambda c: c.own)
-    wider = best
+    core = max(containers, key=lambda c: c.own)
+    wider = core
     while wider.parent:
         if wider.tag in ("article", "main") and not wider.dropped:
-            return wider
+            return wider, wider
         wider = wider.parent.container
-    while best.tag != "article" and best.parent and best.parent.container.tag not in ("body", "html", "") and best.parent.container.text > 1.1 * best.text:
-        best = best.parent.container
-    return best
+    best = around = core
+    while around.parent:
+        around = around.parent.container
+        if around.text > best.text:
+            best = around
+    return best, core
 
 
 def container_path(page: str) -> str:
     """Generalised path of the page's best container; empty without visible text."""
     blocks, containers = read_blocks(page)
-    return best_container(containers).path if blocks else ""
+    return best_container(containers)[0].path if blocks else ""
 
 
 def main_text(page: str, path: str | None) -> str:
-    """Blocks under the containers at `path`, or under the page's best one if it has none there."""
+    """Blocks under the containers at `path`, or under the page's best one if it has none there.
+
+    Containers that hold nothing but links are left out, unless they lie in the core of the article.
+    """
     blocks, containers = read_blocks(page)
-    best = best_container(containers)
+    best, core = best_container(containers)
+    blocks = [(text, e) for text, e in blocks if not e.dropped and (e.container.text > 0 or _within(e, {id(core)}))]
     chosen = {id(c) for c in containers if c.path == path and not c.dropped} if path else set()
-    chosen = chosen if any(not e.dropped and _within(e, chosen) for _, e in blocks) else {id(best)}
-    return "\n\n".join(text for text, element in blocks if not element.dropped and _within(element, chosen))
+    chosen = chosen if any(_within(e, chosen) for _, e in blocks) else {id(best)}
+    return "\n\n".join(text for text, element in blocks if _within(element, chosen))
 
 
 def _within(element: _Element | None, chosen: set[int]) -> bool:
@@ -182,7 +190,9 @@ def extract(pages: DataFrame) -> DataFrame:
     pages: page_id, url, html. Returns page_id, url, text, n_chars (code points). Character references
     are decoded, white space inside a block becomes one blank, blocks are joined by an empty line.
     Null and empty pages, and pages without visible text, give an empty text; pages without a host
-    vote together; repeated rows are extracted each time.
+    vote together; repeated rows are extracted each time. Of paths with equal votes the last in order
+    wins. Texts of any length are extracted whole; an empty table gives an empty one, and columns other
+    than page_id, url and html are ignored.
     """
     paths = F.arrow_udf(_paths, "string")
     votes = pages.select(host_of(F.col("url")).alias("host"), paths("html").alias("path")).where("path <> ''").groupBy("host", "path").count()
