@@ -7,6 +7,7 @@ another is suppressed, and of equal intervals the rule with the higher priority
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,7 +24,9 @@ NAMES = [
     ("gpl-2.0", "general public license", rf"(?:gnu )?general public license{_V} ?2(?: 0)?"),
     ("gpl-3.0", "general public license", rf"(?:gnu )?general public license{_V} ?3(?: 0)?"),
     ("gpl", "general public license", r"(?:gnu )?general public license"),
-    ("gpl", "gpl", r"(?:gnu )?gpl(?: ?v?[123](?: 0)?)?"),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?(?:v|version )?2(?: 0)?"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?(?:v|version )?3(?: 0)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
     ("lgpl-2.1", "lesser general public license", rf"(?:gnu )?lesser general public license{_V} ?2 1"),
     ("lgpl-3.0", "lesser general public license", rf"(?:gnu )?lesser general public license{_V} ?3(?: 0)?"),
     ("lgpl", "lesser general public license", r"(?:gnu )?lesser general public license"),
@@ -33,6 +36,7 @@ NAMES = [
     ("gfdl", "free documentation license", r"(?:gnu )?free documentation license"),
     ("apache-1.1", "apache", rf"apache(?: software)? license{_V} ?1 1"),
     ("apache-2.0", "apache", rf"apache(?: software)? license{_V} ?2(?: 0)?"),
+    ("apache-2.0", "apache", r"apache ?(?:v|version )?2(?: 0)? (?:software )?license"),
     ("apache", "apache", r"apache(?: software)? license"),
     ("mit", "mit license", r"mit license"),
     ("mit", "permission is hereby granted free of charge", r"permission is hereby granted free of charge to any person obtaining a copy"),
@@ -44,6 +48,7 @@ NAMES = [
     ("bsd", "redistribution and use in source", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("mpl-1.1", "mozilla public license", rf"mozilla public license{_V} ?1 1"),
     ("mpl-2.0", "mozilla public license", rf"mozilla public license{_V} ?2(?: 0)?"),
+    ("mpl-2.0", "mpl", r"mpl ?(?:v|version )?2(?: 0)?"),
     ("mpl", "mozilla public license", r"mozilla public license"),
     ("epl", "eclipse public license", rf"eclipse public license(?:{_V} ?[12](?: 0)?)?"),
     ("eupl", "european union public licen", r"european union public licen[cs]e"),
@@ -72,6 +77,26 @@ NAMES = [
     ("public-domain", "public domain", r"(?:released into|dedicated to|in) the public domain"),
     ("all-rights-reserved", "all rights reserved", r"all rights reserved"),
 ]
+#: Identifiers that stand in a file's license tag.
+IDENTIFIERS = (
+    "0BSD AFL-3.0 AGPL-3.0 Apache-1.1 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-3.0 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-NC-ND-4.0 "
+    "CC-BY-NC-SA-4.0 CC-BY-ND-4.0 CC-BY-SA-3.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 GPL-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 "
+    "MIT MPL-1.1 MPL-2.0 MS-PL NCSA ODbL-1.0 OFL-1.1 PostgreSQL Unlicense UPL-1.0 WTFPL Zlib"
+).split()
+#: Sentences of the license texts themselves, by label; `...` stands for up to twelve words such as a holder's name.
+SENTENCES = [
+    ("apache-2.0", "you may not use this file except in compliance with the license"),
+    ("apache-2.0", "hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("bsd-3-clause", "neither the name of ... nor the names of its contributors may be used to endorse or promote products derived from this software"),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("cc0", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders"),
+    ("epl", "the accompanying program is provided under the terms of this eclipse public license"),
+    ("gpl", "everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+]
 #: Words around a name, with their priority and the confidence that the text is under that license.
 FORMS = [
     (3, 1.0, r"spdx license identifier {name}"),
@@ -93,12 +118,25 @@ class Rule:
 
 
 def default_rules() -> list[Rule]:
-    """Every name in every form, names listed first ahead of later ones within a form."""
-    return [
+    """Every name in every form, names listed first ahead of later ones within a form; tags and sentences go before all."""
+    named = [
         Rule(label, keyword, form.format(name=f"(?:{name})"), priority * len(NAMES) + len(NAMES) - place, confidence)
         for priority, confidence, form in FORMS
         for place, (label, keyword, name) in enumerate(NAMES)
     ]
+    first = (len(FORMS) + 1) * len(NAMES)
+    tags = [
+        Rule(_identifier_label(i), "spdx license identifier", f"spdx license identifier {re.sub('[-.]', ' ', i.lower())}(?: only| or later)?", first, 1.0)
+        for i in IDENTIFIERS
+    ]
+    return named + tags + [Rule(label, text.split(" ... ")[0], text.replace(" ... ", " (?:[^ ]+ ){1,12}"), first, 1.0) for label, text in SENTENCES]
+
+
+def _identifier_label(identifier: str) -> str:
+    """The identifier in lower case, without a version where the names are labelled without one."""
+    known, full = {label for label, _, _ in NAMES}, identifier.lower()
+    bare = re.sub(r"-[0-9.]+$", "", full)
+    return bare if full not in known and bare in known else full
 
 
 def normalised(text: Column) -> Column:
@@ -158,7 +196,8 @@ def scan(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     Returns doc_id; n_words; n_base, places of the fixed phrases; first_word and last_word, their
     smallest and largest start (words from 0, null if none); base_labels; labels, with the rules' own;
     score, 0 without labels. Labels are distinct, sorted and comma-joined. Null and empty texts have no
-    words; repeated rows are scanned each time; columns other than doc_id and text are ignored.
+    words; an empty table gives an empty one; repeated rows are scanned each time, texts of any length
+    whole; columns other than doc_id and text are ignored.
     """
     rules = default_rules() if rules is None else rules
     keywords = {r.keyword for r in rules} | set(PHRASES)
