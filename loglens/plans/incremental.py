@@ -10,6 +10,8 @@ or by a streaming sink that delivers a micro-batch twice — changes nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,8 @@ SEEN_SCHEMA = T.StructType(
     ]
 )
 
+ARRIVALS_SCHEMA = T.StructType([*SEEN_SCHEMA.fields, T.StructField("first_ingested_at", T.TimestampNTZType())])
+
 COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("log_date", T.DateType()),
@@ -75,44 +79,44 @@ def parsed_batch(batch: DataFrame) -> DataFrame:
 
 
 def read_log_table(spark: SparkSession, root: str, part: str | None = None) -> DataFrame:
-    """The stored lines (``logs``, ``quarantine`` or both), one row per file line.
+    """The stored lines (``logs``, ``quarantine`` or both), one row per file line, with their earliest arrival."""
+    rows = _stored_lines(spark, root, [part] if part else ["logs", "quarantine"])
+    earlier = versions.read_part(spark, root, "arrivals", ARRIVALS_SCHEMA)
+    earlier = earlier.groupBy(*_KEY_DAY).agg(F.min("first_ingested_at").alias("_earlier"))
+    return rows.join(earlier, _KEY_DAY, "left").select(*PARSE_LOG_COLUMNS, F.least("first_ingested_at", "_earlier").alias("first_ingested_at"))
 
-    A line stored again with an earlier arrival keeps the earliest one.
-    """
-    parts = [part] if part else ["logs", "quarantine"]
-    frames = [versions.read_part(spark, root, p, LOG_TABLE_SCHEMA) for p in parts]
-    rows = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
-    return rows.groupBy(*PARSE_LOG_COLUMNS).agg(F.min("first_ingested_at").alias("first_ingested_at"))
+
+def _stored_lines(spark: SparkSession, root: str, parts: list[str]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [versions.read_part(spark, root, p, LOG_TABLE_SCHEMA) for p in parts])
 
 
 def merge_parsed_lines(batch: DataFrame, root: str) -> str | None:
     """Merges a batch of delivered rows into the typed log table under ``root``.
 
-    Unseen file lines are added, valid ones to ``logs`` (partitioned by
-    ``log_date``) and invalid ones to ``quarantine``; a stored line seen again
-    with an earlier arrival is stored again with that arrival (reads keep the
-    earliest). Returns the committed version, or None when nothing changed.
+    Unseen file lines are added, valid ones to ``logs`` (partitioned by ``log_date``) and invalid ones to
+    ``quarantine``. A stored line is never written again: if a copy arrived earlier, only its key and that
+    arrival go to ``arrivals``. Returns the committed version, or None when nothing changed.
     """
     spark = batch.sparkSession
     cand = parsed_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
     days = _batch_days(cand)
-    stored = versions.read_part(spark, root, "logs", LOG_TABLE_SCHEMA).unionByName(
-        versions.read_part(spark, root, "quarantine", LOG_TABLE_SCHEMA)
-    )
-    stored = _on_days(stored, days)
-    known = stored.groupBy(*_KEY_DAY).agg(F.min("first_ingested_at").alias("_known_at"))
+    arrived = [*_KEY_DAY, "first_ingested_at"]
+    stored = _stored_lines(spark, root, ["logs", "quarantine"]).select(*arrived)
+    stored = stored.unionByName(versions.read_part(spark, root, "arrivals", ARRIVALS_SCHEMA))
+    known = _on_days(stored, days).groupBy(*_KEY_DAY).agg(F.min("first_ingested_at").alias("_known_at"))
     joined = cand.join(known, _KEY_DAY, "left")
-    changes = joined.where(
-        F.col("_known_at").isNull() | (F.col("first_ingested_at") < F.col("_known_at"))
-    ).drop("_known_at")
+    changes = joined.where(F.col("_known_at").isNull() | (F.col("first_ingested_at") < F.col("_known_at")))
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if changes.isEmpty():
             return None
         version = versions.new_version(spark, root)
+        fresh, earlier = changes.where("_known_at is null"), changes.where("_known_at is not null")
         for part, valid in (("logs", True), ("quarantine", False)):
-            rows = changes.where(F.col("is_valid") == valid).select(*[f.name for f in LOG_TABLE_SCHEMA.fields])
+            rows = fresh.where(F.col("is_valid") == valid).select(*[f.name for f in LOG_TABLE_SCHEMA.fields])
             rows.write.mode("errorifexists").partitionBy("log_date").parquet(f"{version}/{part}")
+        if not earlier.isEmpty():
+            earlier.select(*arrived).write.mode("errorifexists").partitionBy("log_date").parquet(f"{version}/arrivals")
         versions.commit(spark, version)
         return version
     finally:

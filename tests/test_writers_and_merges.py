@@ -98,6 +98,19 @@ def test_merges_are_idempotent(spark, delivered):
     assert got == {("h1", "INFO"): 1, ("h1", "ERROR"): 1, ("h2", "WARN"): 1}
 
 
+def test_an_earlier_copy_adds_no_stored_line(spark, delivered):
+    from loglens.sources import versions
+
+    root = _out() + "/table"
+    incremental.merge_parsed_lines(delivered, root)
+    earlier = delivered.withColumn("ingested_at", F.lit(dt.datetime(2024, 2, 1)).cast("timestamp_ntz"))
+    assert incremental.merge_parsed_lines(earlier, root)
+    assert incremental.merge_parsed_lines(earlier, root) is None
+    stored = sum(versions.read_part(spark, root, part, incremental.LOG_TABLE_SCHEMA).count() for part in ("logs", "quarantine"))
+    assert stored == incremental.read_log_table(spark, root).count() == 4
+    assert {r.first_ingested_at for r in incremental.read_log_table(spark, root).collect()} == {dt.datetime(2024, 2, 1)}
+
+
 def test_uncommitted_version_is_invisible(spark, delivered):
     from loglens.sources import versions
 
