@@ -3,8 +3,9 @@
 Every row's score is a sum over two lists, one per half of the coordinates. First each block of rows
 gives, per query, the scores of the entries that lead its local lists; from them follows a cutoff that
 the k-th best score cannot fall below. A row whose halves both stay below half the cutoff cannot reach
-it, so second, only entries beyond that uniform threshold are collected. Third, their missing halves
-are added and the exact scores compared. Rows and queries meet as packed blocks, never one by one.
+it, so second, only entries beyond that uniform threshold are kept, and third their exact scores are
+compared. Both passes multiply both halves of a block: the threshold limits what leaves a block, not
+the multiplication. Rows and queries meet as packed blocks, never one by one.
 """
 
 from __future__ import annotations
