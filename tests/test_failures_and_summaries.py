@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import pytest
@@ -49,3 +50,17 @@ WHERE v.log_date <= d.log_date AND v.log_date > d.log_date - w.n GROUP BY ALL"""
         for share, value in ((0.5, got.p50), (0.99, got.p99)):
             ranks = [k + 1 for k, x in enumerate(lengths) if x == value]
             assert min(abs(rank - share * n) for rank in ranks) <= 2 + 0.02 * n
+
+
+def test_estimates_by_level_are_within_their_bounds(spark, sf001):
+    exact = duckdb_rows(sf001, line_sql._with(line_sql._LOGS, """SELECT level, count(*), count(DISTINCT message), list(length(message) ORDER BY length(message))
+FROM valid_logs GROUP BY level"""))
+    distinct = {r.level: r for r in line_jobs.approx_distinct_messages_by_level(spark, sf001).collect()}
+    lengths = {r.level: r for r in line_jobs.approx_message_length_quantiles(spark, sf001).collect()}
+    assert {r[0] for r in exact} == distinct.keys() == lengths.keys()
+    for level, n, texts, sizes in exact:
+        assert distinct[level].n_messages == lengths[level].n_messages == n
+        assert abs(distinct[level].approx_distinct - texts) <= 0.05 * texts
+        for share, found in zip((0.5, 0.9, 0.99), (lengths[level].p50, lengths[level].p90, lengths[level].p99), strict=True):
+            wanted = math.ceil(share * n)
+            assert min(abs(k + 1 - wanted) for k, size in enumerate(sizes) if size == found) <= 0.01 * n
