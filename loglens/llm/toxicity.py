@@ -168,13 +168,16 @@ def _log_odds(counts: pa.Table, folds: tuple[int, ...]) -> ToxicityModel:
     share = (toxic[whole].sum() + 1) / (toxic[whole].sum() + clean[whole].sum() + 2)
     units, above = column["unit"].view(np.uint64), column["above"].view(np.uint64)
     order = np.argsort(units)
-    chance = np.full(len(units), share)
+    # chances of either label, each kept by itself: one close to 1 would round to it and have no log-odds
+    chance, rest = np.full(len(units), share), np.full(len(units), 1 - share)
     for level in range(len(STEMS) + 1):
         here = np.flatnonzero(column["level"] == level)
         at, known = _find(units[order], above[here])
-        prior = np.where(known, chance[order[at]], share) if len(units) else chance[here]
-        chance[here] = (toxic[here] + PRIOR * prior) / (toxic[here] + clean[here] + PRIOR)
-    odds = np.log(chance / (1 - chance)) - np.log(share / (1 - share))
+        seen = toxic[here] + clean[here] + PRIOR
+        for found, uses, usual in ((chance, toxic, share), (rest, clean, 1 - share)):
+            prior = np.where(known, found[order[at]], usual) if len(units) else found[here]
+            found[here] = (uses[here] + PRIOR * prior) / seen
+    odds = np.log(chance) - np.log(rest) - np.log(share / (1 - share))
     return ToxicityModel(units[order], odds[order].astype(np.float32))
 
 

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loglens.llm import toxicity
@@ -75,6 +76,16 @@ def test_odd_texts(scored):
     assert len([r for r in scored if r.doc_id == 0]) == 2
 
 
+def test_words_that_only_toxic_texts_have():
+    """A long word that thousands of toxic texts and no other have gets a finite weight, as do all its beginnings."""
+    levels = len(toxicity.STEMS) + 1
+    rows = [{"level": k, "unit": k + 1, "above": k, "n0": 0, "n1": 9000, "n2": 0, "n3": 9000} for k in range(levels)]
+    rows += [{"level": levels - 1, "unit": 99, "above": 0, "n0": 9000, "n1": 0, "n2": 9000, "n3": 0}]
+    model = toxicity._log_odds(pa.Table.from_pylist(rows), (0, 1))
+    assert np.isfinite(model.log_odds).all()
+    assert (np.diff(model.log_odds[:levels]) > 0).all() and model.log_odds[-1] < 0
+
+
 def test_without_rows_or_without_toxic_labels(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
