@@ -99,7 +99,8 @@ def _prefix_posts(seen: DataFrame) -> DataFrame:
     """Every class with n and sketch under the rare ones of the coordinate values that it shares with others.
 
     A class that shares fewer than COLLISIONS values has no partner; of m shared values, ordered by
-    frequency, any partner has one of the first m - COLLISIONS + 1.
+    frequency, any partner has one of the first m - COLLISIONS + 1. All tables here grow with the corpus, so they
+    meet by shuffles at every size and none is gathered on the driver.
     """
     classes = stage(
         seen.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("class"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")).drop("print"),
@@ -107,10 +108,10 @@ def _prefix_posts(seen: DataFrame) -> DataFrame:
     )
     posted = classes.select("class", F.posexplode("signature").alias("k", "value")).select("class", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("value")).alias("element"))
     frequent = posted.groupBy("element").agg(F.count("*").alias("df")).where("df > 1")
-    shared = posted.join(frequent, "element").groupBy("class").agg(F.sort_array(F.collect_list(F.struct("df", "element"))).alias("shared"))
+    shared = posted.join(frequent.hint("merge"), "element").groupBy("class").agg(F.sort_array(F.collect_list(F.struct("df", "element"))).alias("shared"))
     prefix = F.slice("shared.element", F.lit(1), F.size("shared") - COLLISIONS + 1)
     posts = shared.where(F.size("shared") >= COLLISIONS).select("class", F.explode(prefix).alias("element"))
-    return posts.join(classes.select("class", "n", "sketch"), "class")
+    return posts.join(classes.select("class", "n", "sketch").hint("merge"), "class")
 
 
 def _meeting(x: DataFrame, y: DataFrame, condition: Column) -> DataFrame:
@@ -135,7 +136,7 @@ def links_between_classes(docs: DataFrame, seen: DataFrame, width: int, percent:
     crowds = stage(posts.join(crowded, "element"), "crowds")
     few = posts.join(crowded, "element", "left_anti")
     comparable = similar(F.least("x.n", "y.n"), F.col("x.n"), F.col("y.n"), percent)
-    pairs = stage(_meeting(few, few, (F.col("x.class") > F.col("y.class")) & comparable), "pairs")
+    pairs = stage(_meeting(few, few.hint("merge"), (F.col("x.class") > F.col("y.class")) & comparable), "pairs")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowds.select("class")).distinct()
     # the ids grow with the corpus, so texts meet them by a shuffle at every size; the same one serves to drop repeated rows

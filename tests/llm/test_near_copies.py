@@ -51,3 +51,11 @@ def test_no_link_is_lost_in_large_groups(spark, seed, edits):
     expected = components_of_all_pairs(texts)
     assert 2 < len(set(expected.values())) < len(texts)
     assert found == expected
+
+
+def test_classes_are_not_gathered_on_the_driver(spark):
+    """Tables that grow with the corpus meet by shuffles even when they are small."""
+    docs = spark.createDataFrame([(i, f"made up text number {i // 2}") for i in range(8)], "doc_id long, text string")
+    posts = near_duplicates._prefix_posts(near_duplicates.signatures(docs, 2))
+    plan = posts._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
