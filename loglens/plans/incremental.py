@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from loglens.functions.lines import tag_level
 from loglens.operators.logs import PARSE_LOG_COLUMNS
 from loglens.operators.parse import parse_logs
+from loglens.session import new_run_dir
 from loglens.sources import versions
 from loglens.sources.delivered import LINE_KEY, with_line_fields
 
@@ -169,13 +170,19 @@ def backfill_by_day(delivered: DataFrame, root: str, merge, day_col: str = "inge
     """Runs ``merge(batch, root)`` over the rows of each calendar day of ``day_col``, in order.
 
     For rebuilding a table from history through the same incremental path
-    as live arrivals. The day list is small and is the only thing the driver
+    as live arrivals. The rows are first staged by day, so that each batch
+    reads only its own. The day list is small and is the only thing the driver
     holds; each batch is its own distributed job.
     """
-    days = sorted(r[0] for r in delivered.select(F.to_date(day_col).alias("_d")).distinct().collect())
+    spark = delivered.sparkSession
+    folder = new_run_dir(spark, "arrival-days")
+    by_day = delivered.withColumn("_arrival_day", F.to_date(day_col))
+    by_day.write.partitionBy("_arrival_day").parquet(folder)
+    by_day = spark.read.schema(by_day.schema).parquet(folder)
+    days = sorted(r[0] for r in by_day.select("_arrival_day").distinct().collect())
     done = []
     for day in days:
-        version = merge(delivered.where(F.to_date(day_col) == F.lit(day)), root)
+        version = merge(by_day.where(F.col("_arrival_day") == F.lit(day)).select(delivered.columns), root)
         if version:
             done.append(version)
     return done

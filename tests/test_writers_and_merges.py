@@ -191,3 +191,16 @@ def test_times_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert found[0] == found[1] == ("02:30:05.123", 1794876, "2024-03-10 02:00:00", "2024-03-10 02:30:05.123", 86_400_500_000)
+
+
+def test_each_day_of_a_backfill_reads_only_its_own_rows(spark):
+    days = [dt.datetime(2024, 5, d, 12) for d in (3, 1, 2, 1)]
+    delivered = spark.createDataFrame(list(enumerate(days)), "line_id long, ingested_at timestamp_ntz")
+    seen = []
+
+    def merge(batch, root):
+        plan = batch._jdf.queryExecution().executedPlan().toString()
+        seen.append(([r.line_id for r in batch.orderBy("line_id").collect()], "PartitionFilters: [isnotnull(" in plan))
+
+    incremental.backfill_by_day(delivered, "unused", merge)
+    assert seen == [([1, 3], True), ([2], True), ([0], True)]
