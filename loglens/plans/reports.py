@@ -89,14 +89,16 @@ def error_interval_report(lines: DataFrame, out_dir: str, num_files: int = 2, mi
     return result
 
 
-def sorted_error_interval_report(lines: DataFrame, out_dir: str, minutes: int = 3) -> DataFrame:
+def sorted_error_interval_report(lines: DataFrame, out_dir: str, minutes: int = 3, intervals: DataFrame | None = None) -> DataFrame:
     """Writes ``ErrorIntervalSortDesc``: one file of intervals, most errors first.
 
     Ties go to the earlier start, then the smaller file name. The ranking is
     a distributed sort; only the final single file is written by one task.
+    ``intervals`` are those of :func:`error_intervals_per_file`, if already computed.
     """
+    intervals = error_intervals_per_file(lines, minutes) if intervals is None else intervals
     order = [F.desc("n_errors"), F.asc("interval_start"), F.asc("source_file")]
-    ranked = cut_lineage(number_rows(error_intervals_per_file(lines, minutes), order, "rank"))
+    ranked = cut_lineage(number_rows(intervals, order, "rank"))
     write_report(ranked.repartition(1).sortWithinPartitions("rank"), out_dir, "ErrorIntervalSortDesc", None, key="interval_label", values=["n_errors"])
     return ranked.select("rank", "source_file", "interval_start", "interval_label", "n_errors")
 
@@ -155,7 +157,7 @@ def run_reports(
         raise ValueError(f"unknown report names: {unknown}; expected some of {list(ALL_REPORT_NAMES)}")
     spark = lines.sparkSession
     outcome: dict[str, str | Exception] = {}
-    sums = None
+    sums = intervals = None
     for name in names:
         target = f"{out_dir.rstrip('/')}/{name}"
         if exists(spark, target):
@@ -167,16 +169,19 @@ def run_reports(
             # Both reports hold the same rows: compute them once.
             sums = sums if sums is not None else cut_lineage(char_count(lines, wanted))
             write_report(sums, out_dir, name, num_files)
-        elif name == "ErrorIntervalSortDesc":
-            sorted_error_interval_report(lines, out_dir, minutes)
+        elif name in ("ErrorIntervalSort", "ErrorIntervalSortDesc"):
+            # Both reports list the same intervals: compute them once.
+            intervals = intervals if intervals is not None else cut_lineage(error_intervals_per_file(lines, minutes))
+            if name == "ErrorIntervalSort":
+                write_report(intervals, out_dir, name, num_files, key="interval_label", values=["n_errors"])
+            else:
+                sorted_error_interval_report(lines, out_dir, minutes, intervals)
         elif name == "TypeDistributionByWindow":
             level_distribution_report(lines, out_dir, minutes, num_files)
         elif name == "CharCountByMessage":
             message_chars_report(lines, out_dir, num_files)
-        elif name == "CharCountLongestMatch":
-            longest_match_report(lines, out_dir, num_files, pattern)
         else:
-            write_report(error_intervals_per_file(lines, minutes), out_dir, name, num_files, key="interval_label", values=["n_errors"])
+            longest_match_report(lines, out_dir, num_files, pattern)
         outcome[name] = target
     return outcome
 

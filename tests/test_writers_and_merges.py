@@ -204,3 +204,15 @@ def test_each_day_of_a_backfill_reads_only_its_own_rows(spark):
 
     incremental.backfill_by_day(delivered, "unused", merge)
     assert seen == [([1, 3], True), ([2], True), ([0], True)]
+
+
+def test_both_interval_reports_share_one_computation(spark, tmp_path, monkeypatch):
+    calls = []
+    whole = reports.error_intervals_per_file
+    monkeypatch.setattr(reports, "error_intervals_per_file", lambda *a: calls.append(a) or whole(*a))
+    text = "10:00:00.000 [main] ERROR a.B - made up for the test"
+    rows = [("a.2024-05-01.log", 1, "h", text)]
+    lines = with_line_fields(spark.createDataFrame(rows, "source_file string, line_no int, host string, value string"))
+    outcome = reports.run_reports(lines, str(tmp_path), ["ErrorIntervalSort", "ErrorIntervalSortDesc"])
+    written = [r.value for r in reports.read_report_lines(spark, outcome).collect()]
+    assert len(calls) == 1 and written == ["1", "1"]
