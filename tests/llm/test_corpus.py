@@ -177,6 +177,17 @@ def test_passages_of_which_an_earlier_document_has_a_part(spark):
     assert {(r.doc_id, r.first_doc_id): (r.start_word, r.end_word) for r in got} == want
 
 
+def test_changed_passages_whose_parts_stand_in_still_earlier_documents(spark):
+    rows, want = [], {}
+    for k, at in enumerate([22, 24, 25, 26, 28] * 4):
+        own, doc_id = words(7000 + k, 50).split(), 10 * k
+        held = [own[:45], own[5:], own, own[:at] + ["changed"] + own[at + 1 :]]
+        rows += [(doc_id + i, " ".join([words(7100 + 10 * k + i, 40), *part, words(7500 + 10 * k + i, 40)])) for i, part in enumerate(held)]
+        want[doc_id + 3, doc_id + 2] = (40, 90)
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id): (r.start_word, r.end_word) for r in got} == want
+
+
 def test_licenses(spark):
     texts = [(1, "Licensed under CC BY-NC 4.0; cc by cc by"), (2, None), (3, "GNU General\nPublic License, version 3"), (4, "xmit license mit licenses"), (4, "the MIT License")]
     got = [tuple(r) for r in licenses.scan(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id", "n_words").collect()]
